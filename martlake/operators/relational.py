@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martlake.functions.draws import row_hash
 from martlake.session import ensure_checkpoint_dir
@@ -27,13 +26,6 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _offsets(tagged: DataFrame, total_col: str) -> DataFrame:
-    """Exclusive running total of ``total_col`` per partition; one row per partition."""
-    totals = tagged.groupBy("_part").agg(F.sum(total_col).alias("_total"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select("_part", F.coalesce(F.sum("_total").over(w), F.lit(0)).alias("_offset"))
-
-
 def dense_ids(df: DataFrame, order_by: Sequence[Column | str], name: str = "row_number",
               start: int = 1, partitions: int | None = None) -> DataFrame:
     """Adds ``name`` = start, start+1, ... in the order of ``order_by``, without gaps.
@@ -59,45 +51,6 @@ def dense_ids(df: DataFrame, order_by: Sequence[Column | str], name: str = "row_
         .drop("_part", "_pos", "_offset")
 
 
-def _local_prefix(batches):
-    """Per partition: exclusive running sum of ``_w`` in row order (rows arrive sorted)."""
-    import numpy as np
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    running = 0
-    for pdf in batches:
-        w = pdf["_w"].to_numpy(dtype=np.int64)
-        cum = np.cumsum(w)
-        pdf["_local"] = running + cum - w
-        pdf["_part"] = part
-        running += int(cum[-1]) if len(cum) else 0
-        yield pdf
-
-
-def prefix_sum_ids(df: DataFrame, order_by: Sequence[str], weight: str, name: str,
-                   partitions: int | None = None) -> DataFrame:
-    """Adds ``name`` = sum of ``weight`` over all rows ordered before this one.
-
-    Used to give child rows dense ids: a parent with ``weight`` children owns
-    ids ``name + 1 .. name + weight``. Each range partition sums its rows with a
-    vectorised cumulative sum; only per-partition totals are combined globally.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    n = _partitions(df, partitions)
-    staged = (df.withColumn("_w", F.col(weight).cast("long"))
-              .repartitionByRange(n, *[F.col(c) for c in order_by])
-              .sortWithinPartitions(*order_by))
-    schema = T.StructType(staged.schema.fields + [
-        T.StructField("_local", T.LongType()), T.StructField("_part", T.IntegerType())])
-    local = staged.mapInPandas(_local_prefix, schema).checkpoint(eager=True)
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    offsets = _offsets(local, "_w")
-    out = local.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")) \
-        .drop("_w", "_local", "_part", "_offset")
-
-
 def fan_out(df: DataFrame, count_col: str, pos_col: str = "pos") -> DataFrame:
     """Lateral expansion: a row with count n becomes n rows with ``pos_col`` 0..n-1.
 
@@ -126,4 +79,18 @@ def sample_parent(child: DataFrame, parents: DataFrame, parent_key: str, n_paren
     h = row_hash(seed, tag, *child_keys)
     drawn = child.withColumn("_draw", (F.pmod(h, F.lit(n_parents)) + 1).cast("long"))
     picked = parents.select(F.col(ordinal).alias("_draw"), F.col(parent_key).alias(out_col))
-    return drawn.join(picked, "_draw").drop("_draw")
+    return drawn.join(broadcast_if_small(picked, n_parents), "_draw").drop("_draw")
+
+
+# A parent side with at most this many rows is broadcast when sampled from.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, n_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Marks ``df`` for broadcast when its (already counted) size is at most ``max_rows``.
+
+    Joining many rows to a few keys by shuffling would send each key's rows to
+    one task; a checked broadcast avoids that. A larger side has enough
+    distinct keys to spread evenly, so it is left to a shuffle join.
+    """
+    return F.broadcast(df) if n_rows <= max_rows else df

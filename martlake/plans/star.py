@@ -180,9 +180,10 @@ def _money_sql(c: str) -> str:
 
 
 DIM_CUSTOMERS_SQL = """
-SELECT customer_id, min(customer_name) AS customer_name, min(email) AS email, min(city) AS city,
-       min(registration_date) AS registration_date, min(customer_type) AS customer_type
-FROM customers WHERE customer_id IS NOT NULL GROUP BY customer_id
+SELECT customer_id, customer_name, email, city, registration_date, customer_type
+FROM customers WHERE customer_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY customer_name NULLS FIRST, email NULLS FIRST,
+                           city NULLS FIRST, registration_date NULLS FIRST, customer_type NULLS FIRST) = 1
 """
 
 DIM_PRODUCTS_SQL = f"""
@@ -280,3 +281,9 @@ SELECT {_key_sql('full_date')} AS date_id, full_date, day(full_date)::INTEGER AS
        quarter(full_date)::INTEGER AS quarter, year(full_date)::INTEGER AS year
 FROM d
 """
+
+INVENTORY_STOCK_STATUS_SQL = f"""
+SELECT inventory_id, store_id, product_id, quantity_on_hand, reorder_level, last_updated,
+       {STOCK_STATUS_SQL} AS stock_status
+FROM inventory
+"""
