@@ -12,8 +12,8 @@ from martlake.plans.reports import count_where
 from martlake.plans.star import CURRENT_STOCK_SQL, DIM_PRODUCTS_SQL, DIM_STORES_SQL, SALES_FACT_SQL
 
 # The smaller side of the store x product grid is attached to every row of the
-# larger as one array; it must stay below this many members.
-MAX_GRID_SIDE = 1_000_000
+# larger as one array; it may hold at most this many keys.
+MAX_GRID_SIDE = 100_000
 
 
 def _status_counts():
@@ -54,9 +54,10 @@ def store_product_grid(stores: DataFrame, products: DataFrame) -> DataFrame:
     """Every distinct store_id with every distinct product_id.
 
     The grid is inherently |stores| × |products| rows. The smaller key set is
-    gathered into one array (its size is checked first) and attached to each
-    row of the larger, then exploded, so the work is proportional to the
-    output and no nested-loop join over two large inputs is planned.
+    gathered into one array by a scalar subquery (its size is checked first,
+    since the value is shipped to every task like a broadcast) and exploded
+    next to each row of the larger set, so the work is proportional to the
+    output and no join is planned at all.
     """
     s = stores.select("store_id").filter(F.col("store_id").isNotNull()).distinct()
     p = products.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
@@ -64,11 +65,8 @@ def store_product_grid(stores: DataFrame, products: DataFrame) -> DataFrame:
     small, large, small_col = (s, p, "store_id") if n_s <= n_p else (p, s, "product_id")
     if min(n_s, n_p) > MAX_GRID_SIDE:
         raise ValueError(f"grid side of {min(n_s, n_p)} keys exceeds {MAX_GRID_SIDE}")
-    # One row holding at most MAX_GRID_SIDE keys: a checked, bounded broadcast.
-    members = small.agg(F.collect_list(small_col).alias("_members")).withColumn("_k", F.lit(0))
-    grid = (large.withColumn("_k", F.lit(0)).join(F.broadcast(members), "_k")
-            .withColumn(small_col, F.explode("_members")))
-    return grid.select("store_id", "product_id")
+    members = small.agg(F.collect_list(small_col)).scalar()
+    return large.withColumn(small_col, F.explode(members)).select("store_id", "product_id")
 
 
 def inventory_coverage_gaps(stores: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
