@@ -44,12 +44,16 @@ def check_not_null(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
 
 
 def check_foreign_key(child: DataFrame, table: str, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Non-NULL foreign-key values with no parent row, with the number of child rows."""
+    """Non-NULL foreign-key values with no parent row, with the number of child rows.
+
+    Child rows are counted per key value first (combined map-side), so the
+    anti join sees each value once and a hot key is never shuffled row by row.
+    """
     keys = parent.select(F.col(pk).alias(fk))
-    orphans = child.filter(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
-    return orphans.groupBy(fk).agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(table).alias("table_name"), F.lit(fk).alias("column_name"),
-        F.col(fk).cast("long").alias("value"), "n_rows")
+    per_value = child.filter(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("n_rows"))
+    orphans = per_value.join(keys, fk, "left_anti")
+    return orphans.select(F.lit(table).alias("table_name"), F.lit(fk).alias("column_name"),
+                          F.col(fk).cast("long").alias("value"), "n_rows")
 
 
 def bound_violations(spec: TableSpec) -> list[tuple[str, Column]]:
@@ -127,10 +131,12 @@ def flag_bad_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             df = df.join(dup, col, "left")
             conds.append(F.coalesce(F.col(f"_dup_{col}"), F.lit(False)))
         for i, fk in enumerate(spec.foreign_keys):
-            parent = (tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
-                      .withColumn(f"_has_{i}", F.lit(True)))
-            df = df.join(parent, fk.column, "left")
-            conds.append(F.col(fk.column).isNotNull() & F.col(f"_has_{i}").isNull())
+            # Orphan values are found on distinct child values, then flagged back.
+            values = df.select(fk.column).filter(F.col(fk.column).isNotNull()).distinct()
+            parent = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+            orphans = values.join(parent, fk.column, "left_anti").withColumn(f"_orphan_{i}", F.lit(True))
+            df = df.join(orphans, fk.column, "left")
+            conds.append(F.coalesce(F.col(f"_orphan_{i}"), F.lit(False)))
         bad = reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in conds])
         out[name] = df.withColumn("_bad", bad)
     return out
