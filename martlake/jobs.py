@@ -487,8 +487,9 @@ def gen_web_logs(spark: SparkSession, root: str) -> DataFrame:
 def generate_raw_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Generate the eight raw tables at the scale of the given customers table, check and load them.
 
-    The generated tables are staged in the shared folder first, so the checks
-    and the load read stored files instead of regenerating.
+    Each generated table is staged in the shared folder as soon as it is made,
+    so its children, the checks and the load read stored files instead of
+    regenerating it.
     """
     from martlake.sinks.load import load_raw_tables as load
 
@@ -496,9 +497,11 @@ def generate_raw_dataset(spark: SparkSession, root: str) -> DataFrame:
     scale = generate.distinct_ids(raw.customers, "customer_id").count() / config.DEFAULT_CUSTOMERS
     cfg = config.GenerationConfig(seed=SEED, scale=scale)
     work = new_work_dir(spark, "generated")
-    staged = {}
-    for name, df in generate.generate_raw_tables(spark, raw.product_catalog, cfg).items():
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
         df.write.parquet(f"{work}/staging/{name}")
-        staged[name] = spark.read.parquet(f"{work}/staging/{name}")
-    report, _ = load(staged, f"{work}/raw")
+        return spark.read.parquet(f"{work}/staging/{name}")
+
+    tables = generate.generate_raw_tables(spark, raw.product_catalog, cfg, stage)
+    report, _ = load(tables, f"{work}/raw")
     return report

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.draws import row_hash
-from martlake.session import ensure_checkpoint_dir
+from martlake.session import materialize
 
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
@@ -26,22 +26,30 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Inputs with at most this many rows are numbered in one window.
+SMALL_ROWS = 100_000
+
+
 def dense_ids(df: DataFrame, order_by: Sequence[Column | str], name: str = "row_number",
-              start: int = 1, partitions: int | None = None) -> DataFrame:
+              start: int = 1, partitions: int | None = None, known_rows: int | None = None) -> DataFrame:
     """Adds ``name`` = start, start+1, ... in the order of ``order_by``, without gaps.
 
     ``order_by`` must order the rows totally (include a unique key as the last
     column) for the ids to be reproducible. The ranged and numbered rows are
-    checkpointed to the shared folder, so recomputation after a lost executor
-    cannot renumber them.
+    written to the shared folder before the offsets are added, so a lost
+    executor cannot renumber them. When the caller has counted the input
+    (``known_rows``) and it is at most ``SMALL_ROWS``, one window numbers it.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    if known_rows is not None and known_rows <= SMALL_ROWS:
+        # A counted, bounded input: one window over a total order is deterministic.
+        w = Window.orderBy(*cols)
+        return df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
     n = _partitions(df, partitions)
-    tagged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK)))
-              .checkpoint(eager=True))
+    tagged = materialize(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK))),
+                         "dense-ids")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
@@ -60,10 +68,11 @@ def fan_out(df: DataFrame, count_col: str, pos_col: str = "pos") -> DataFrame:
             .withColumn(pos_col, F.explode(F.sequence(F.lit(0), (F.col(count_col) - 1).cast("int")))))
 
 
-def number_parents(parent: DataFrame, key: str, ordinal: str = "_ordinal") -> DataFrame:
-    """Distinct non-NULL parent keys numbered 1..P in key order."""
+def number_parents(parent: DataFrame, key: str, ordinal: str = "_ordinal") -> tuple[DataFrame, int]:
+    """Distinct non-NULL parent keys numbered 1..P in key order, and P."""
     keys = parent.select(key).filter(F.col(key).isNotNull()).distinct()
-    return dense_ids(keys, [key], ordinal)
+    n = keys.count()
+    return dense_ids(keys, [key], ordinal, known_rows=n), n
 
 
 def sample_parent(child: DataFrame, parents: DataFrame, parent_key: str, n_parents: int,

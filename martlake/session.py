@@ -65,3 +65,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
+
+
+def materialize(df, purpose: str = "stage"):
+    """Writes ``df`` as a Parquet table in a new folder of the shared folder and
+    returns it read back: a lineage cut that survives lost executors and costs
+    one job (a reliable RDD checkpoint would compute its input twice)."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

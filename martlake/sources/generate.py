@@ -11,6 +11,7 @@ of ``martlake.config``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,8 @@ def gen_products(spark: SparkSession, catalog: DataFrame, n: int, seed: int) ->
     n_categories = categories.count()
     if n_categories == 0:
         raise ValueError("the product catalog has no priced items")
-    cat_ord = dense_ids(categories.select("category_index"), ["category_index"], "_cat_ord")
+    cat_ord = dense_ids(categories.select("category_index"), ["category_index"], "_cat_ord",
+                        known_rows=n_categories)
     cats = cat_ord.join(categories, "category_index")
     pid = F.col("product_id")
     drawn = id_range(spark, n, "product_id").withColumn(
@@ -103,18 +105,18 @@ def _line_counts(order_ids: DataFrame, seed: int) -> DataFrame:
     return order_ids.withColumn("_lines", draw_int(_h(seed, "order_items.count", oid), *config.LINES_PER_ORDER))
 
 
-def _sellable_products(products: DataFrame) -> DataFrame:
-    """Distinct products with a price that fits DECIMAL(10,2), numbered 1..P, with that price."""
+def _sellable_products(products: DataFrame) -> tuple[DataFrame, int]:
+    """Distinct products with a price that fits DECIMAL(10,2), numbered 1..P, with that price; and P."""
     priced = products.filter(F.col("price").isNotNull() & fits_money("price")).select(
         "product_id", F.round(F.col("price"), 2).cast("decimal(10,2)").alias("unit_price"))
     priced = priced.groupBy("product_id").agg(F.min("unit_price").alias("unit_price"))
-    return dense_ids(priced, ["product_id"], "_ordinal")
+    n = priced.count()
+    return dense_ids(priced, ["product_id"], "_ordinal", known_rows=n), n
 
 
 def _draw_lines(order_ids: DataFrame, products: DataFrame, seed: int) -> DataFrame:
     """(order_id, pos, product_id, quantity, unit_price) for each drawn line."""
-    sellable = _sellable_products(products)
-    n_products = sellable.count()
+    sellable, n_products = _sellable_products(products)
     if n_products == 0:
         raise ValueError("no product has a usable price")
     lines = fan_out(_line_counts(order_ids, seed), "_lines", "pos")
@@ -134,15 +136,17 @@ def gen_order_items(order_headers: DataFrame, products: DataFrame, seed: int) ->
     order_item_id runs 1..N by order_id, then line position (see ``dense_ids``).
     """
     orders = distinct_ids(order_headers, "order_id")
-    lines = _draw_lines(orders, products, seed)
+    return number_lines(_draw_lines(orders, products, seed))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
     numbered = dense_ids(lines, ["order_id", "pos"], "order_item_id")
     return numbered.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
 
 
 def _order_headers(spark: SparkSession, customers: DataFrame, stores: DataFrame, n: int, seed: int) -> DataFrame:
-    customers_num = number_parents(customers, "customer_id")
-    stores_num = number_parents(stores, "store_id")
-    n_customers, n_stores = customers_num.count(), stores_num.count()
+    customers_num, n_customers = number_parents(customers, "customer_id")
+    stores_num, n_stores = number_parents(stores, "store_id")
     if n_customers == 0:
         raise ValueError("orders need at least one customer")
     oid = F.col("order_id")
@@ -179,7 +183,10 @@ def gen_orders(spark: SparkSession, customers: DataFrame, stores: DataFrame, pro
     joined back.
     """
     headers = _order_headers(spark, customers, stores, n, seed)
-    lines = _draw_lines(headers.select("order_id"), products, seed)
+    return with_totals(headers, _draw_lines(headers.select("order_id"), products, seed))
+
+
+def with_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
     gross = lines.groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("gross"))
     totals = headers.join(gross, "order_id", "left")
     total = F.greatest(F.lit(0), F.coalesce(F.col("gross"), F.lit(0)) - F.col("discount"))
@@ -194,10 +201,8 @@ def gen_inventory(stores: DataFrame, products: DataFrame, seed: int) -> DataFram
     """One stock row per (store, product), numbered by store then product."""
     from martlake.plans.inventory import store_product_grid
 
-    stores_num = number_parents(stores, "store_id", "_s")
-    products_num = number_parents(products, "product_id", "_p")
-    n_products = products_num.count()
-    n_stores = stores_num.count()
+    stores_num, n_stores = number_parents(stores, "store_id", "_s")
+    products_num, n_products = number_parents(products, "product_id", "_p")
     grid = store_product_grid(stores_num, products_num)
     grid = (grid.join(broadcast_if_small(stores_num, n_stores), "store_id")
             .join(broadcast_if_small(products_num, n_products), "product_id"))
@@ -254,8 +259,7 @@ def gen_web_logs(customers: DataFrame, products: DataFrame, seed: int) -> DataFr
     counted = sessions.withColumn("_events", draw_int(_h(seed, "web_logs.count", cid, sn),
                                                       *config.EVENTS_PER_SESSION))
     events = fan_out(counted, "_events", "pos")
-    products_num = number_parents(products, "product_id")
-    n_products = products_num.count()
+    products_num, n_products = number_parents(products, "product_id")
     if n_products == 0:
         raise ValueError("web events need at least one product")
     with_product = sample_parent(events, products_num, "product_id", n_products, seed, "web_logs.product",
@@ -273,22 +277,36 @@ def gen_web_logs(customers: DataFrame, products: DataFrame, seed: int) -> DataFr
 
 # -- a whole dataset ---------------------------------------------------------------------
 
-def generate_raw_tables(spark: SparkSession, catalog: DataFrame, cfg: config.GenerationConfig) -> dict[str, DataFrame]:
+def _keep(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+def generate_raw_tables(spark: SparkSession, catalog: DataFrame, cfg: config.GenerationConfig,
+                        stage: Callable[[str, DataFrame], DataFrame] = _keep) -> dict[str, DataFrame]:
     """The eight raw tables in their delivered shape (money as double, derived
-    columns left to the loader), consistent with each other."""
+    columns left to the loader), consistent with each other.
+
+    ``stage(name, df)`` may store each table as soon as it is generated and
+    return it read back, so later tables build on stored parents instead of
+    re-running their plans; order lines are drawn once for both the order
+    totals and the order_items table.
+    """
     seed = cfg.seed
-    customers = gen_customers(id_range(spark, cfg.n_customers(), "customer_id"), seed)
-    stores = gen_stores(id_range(spark, cfg.n_stores(), "store_id"), seed)
-    products = gen_products(spark, catalog, cfg.n_products(), seed)
-    orders = gen_orders(spark, customers, stores, products, cfg.n_orders(), seed)
+    customers = stage("customers", gen_customers(id_range(spark, cfg.n_customers(), "customer_id"), seed))
+    stores = stage("stores", gen_stores(id_range(spark, cfg.n_stores(), "store_id"), seed))
+    products = stage("products", gen_products(spark, catalog, cfg.n_products(), seed))
+    headers = _order_headers(spark, customers, stores, cfg.n_orders(), seed)
+    lines = stage("_lines", _draw_lines(headers.select("order_id"), products, seed))
+    orders = stage("_orders", with_totals(headers, lines))
+    items = stage("order_items", number_lines(lines).drop("unit_price"))
     return {
         "customers": customers,
         "stores": stores,
         "products": products.withColumn("price", F.col("price").cast("double")),
         "order_headers": orders.select("order_id", "customer_id", "store_id", "order_date", "channel",
                                        "payment_method", F.col("discount").cast("double").alias("discount")),
-        "order_items": gen_order_items(orders, products, seed).drop("unit_price"),
-        "inventory": gen_inventory(stores, products, seed).drop("stock_status"),
-        "shipments": shipment_plans(orders, seed),
-        "web_logs": gen_web_logs(customers, products, seed),
+        "order_items": items,
+        "inventory": stage("inventory", gen_inventory(stores, products, seed).drop("stock_status")),
+        "shipments": stage("shipments", shipment_plans(orders, seed)),
+        "web_logs": stage("web_logs", gen_web_logs(customers, products, seed)),
     }
