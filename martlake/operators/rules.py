@@ -34,6 +34,11 @@ def line_amount(quantity: Column, unit_price: Column) -> Column:
     return (quantity * unit_price).try_cast("decimal(18,2)")
 
 
+def price_lookup(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines with their product's price as ``unit_price`` (NULL for an unknown product)."""
+    return items.join(product_prices(products), "product_id", "left")
+
+
 def order_line_amounts(items: DataFrame, products: DataFrame) -> DataFrame:
     """Every distinct order line with its product's price and its line amount.
 
@@ -42,8 +47,7 @@ def order_line_amounts(items: DataFrame, products: DataFrame) -> DataFrame:
     broadcast when the product table is small and a skew-split sort-merge join
     otherwise; the hot product is split, not funnelled into one task.
     """
-    lines = distinct_lines(items)
-    priced = lines.join(product_prices(products), "product_id", "left")
+    priced = price_lookup(distinct_lines(items), products)
     return priced.select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price",
         line_amount(F.col("quantity"), F.col("unit_price")).alias("line_amount"))
@@ -55,12 +59,20 @@ def order_totals(headers: DataFrame, items: DataFrame, products: DataFrame) -> D
     Lines are summed per order first (partial aggregation before the shuffle),
     then joined to the headers, so orders without lines keep a row.
     """
-    lines = order_line_amounts(items, products)
-    gross = lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("line_amount").alias("gross"))
-    return net_totals(headers.join(gross, "order_id", "left")).select(
-        "order_id", "line_count", "gross", "discount", "total_amount")
+    gross = order_gross_total(order_line_amounts(items, products))
+    return order_net_total(headers, gross).select("order_id", "line_count", "gross", "discount", "total_amount")
+
+
+def order_gross_total(lines: DataFrame) -> DataFrame:
+    """Per order: number of lines and the sum of their amounts (NULL amounts skipped)."""
+    return lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("line_amount").alias("gross"))
+
+
+def order_net_total(headers: DataFrame, gross: DataFrame) -> DataFrame:
+    """Every header with its gross (0.00 without lines), discount as money and
+    ``total_amount`` = max(0, gross - discount), a NULL discount counting as 0."""
+    return net_totals(headers.join(gross, "order_id", "left"))
 
 
 def net_totals(df: DataFrame) -> DataFrame:
@@ -116,6 +128,13 @@ def ship_time(order_date: Column, lag_days: Column) -> Column:
     return F.timestamp_add("DAY", lag_days, order_date)
 
 
+def shipment_schedule(plans: DataFrame, order_date: str = "order_date", lag: str = "dispatch_lag_days",
+                      transit: str = "transit_days") -> DataFrame:
+    """Adds ``ship`` = order time + lag and ``arrive`` = ship + transit, as full timestamps."""
+    ship = ship_time(F.col(order_date), F.col(lag))
+    return plans.withColumn("ship", ship).withColumn("arrive", F.timestamp_add("DAY", F.col(transit), ship))
+
+
 def shipment_status(ship: Column, arrive: Column, as_of: dt.datetime) -> Column:
     """pending if it ships after ``as_of``; else in_transit if it arrives after; else delivered."""
     t = F.lit(as_of).cast("timestamp_ntz")
@@ -132,9 +151,8 @@ def shipment_tracking(shipments: DataFrame, headers: DataFrame,
     Delivery date and days are kept only for delivered shipments.
     """
     orders = headers.select("order_id", "order_date")
-    plans = shipments.join(orders, "order_id", "left")
-    ship = ship_time(F.col("order_date"), F.col("dispatch_lag_days"))
-    arrive = F.timestamp_add("DAY", F.col("transit_days"), ship)
+    plans = shipment_schedule(shipments.join(orders, "order_id", "left"))
+    ship, arrive = F.col("ship"), F.col("arrive")
     status = shipment_status(ship, arrive, as_of)
     delivered = status == F.lit(config.DELIVERED)
     return plans.select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake import config
-from martlake.plans.reports import count_where
+from martlake.plans.reports import count_where, restrict_keys
 from martlake.plans.star import CURRENT_STOCK_SQL, DIM_PRODUCTS_SQL, DIM_STORES_SQL, SALES_FACT_SQL
 
 # The smaller side of the store x product grid is attached to every row of the
@@ -24,17 +24,17 @@ def _status_counts():
             count_where(s == config.ACTIVE).alias("active")]
 
 
-def inventory_by_store(stock: DataFrame, dim_stores: DataFrame) -> DataFrame:
+def inventory_by_store(stock: DataFrame, dim_stores: DataFrame, keys=None) -> DataFrame:
     """Products, units on hand and products per stock status, per store."""
-    agg = stock.groupBy("store_id").agg(F.count(F.lit(1)).alias("products"), *_status_counts())
+    agg = restrict_keys(stock, "store_id", keys).groupBy("store_id").agg(F.count(F.lit(1)).alias("products"), *_status_counts())
     names = dim_stores.select("store_id", "store_name")
     return agg.join(names, "store_id", "left").select(
         "store_id", "store_name", "products", "units_on_hand", "out_of_stock", "low_stock", "active")
 
 
-def inventory_by_product(stock: DataFrame, dim_products: DataFrame) -> DataFrame:
+def inventory_by_product(stock: DataFrame, dim_products: DataFrame, keys=None) -> DataFrame:
     """Stores, units on hand and stores per stock status, per product."""
-    agg = stock.groupBy("product_id").agg(F.count(F.lit(1)).alias("stores"), *_status_counts())
+    agg = restrict_keys(stock, "product_id", keys).groupBy("product_id").agg(F.count(F.lit(1)).alias("stores"), *_status_counts())
     names = dim_products.select("product_id", "product_name")
     return agg.join(names, "product_id", "left").select(
         "product_id", "product_name", "stores", "units_on_hand", "out_of_stock", "low_stock", "active")

@@ -23,10 +23,7 @@ def epoch_seconds(c: str) -> F.Column:
 
 def order_totals_full(headers: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Every order header with line_count, gross, discount (money) and total_amount."""
-    lines = rules.order_line_amounts(items, products)
-    gross = lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("line_count"), F.sum("line_amount").alias("gross"))
-    return rules.net_totals(headers.join(gross, "order_id", "left"))
+    return rules.order_net_total(headers, rules.order_gross_total(rules.order_line_amounts(items, products)))
 
 
 def channel_payment_mix(totals: DataFrame) -> DataFrame:

@@ -29,6 +29,35 @@ def count_where(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 
 
+def restrict_keys(df: DataFrame, column: str, keys=None) -> DataFrame:
+    """Rows whose ``column`` is among ``keys``: a list becomes an ``IN`` filter that
+    reaches the Parquet scan (and row-group statistics of a key-sorted layout);
+    a DataFrame of keys becomes a left-semi join. ``None`` keeps every row."""
+    if keys is None:
+        return df
+    if isinstance(keys, DataFrame):
+        return df.join(keys.select(F.col(keys.columns[0]).alias(column)).distinct(), column, "left_semi")
+    return df.filter(F.col(column).isin(list(keys)))
+
+
+def restrict_dates(df: DataFrame, date_from: int | None = None, date_to: int | None = None,
+                   key: str = "date_id") -> DataFrame:
+    """Rows with ``date_from <= key <= date_to`` (yyyyMMdd). On a fact laid out by
+    month the matching ``month_id`` bounds are added too, so whole month
+    folders are skipped: Spark cannot infer them from the date key by itself."""
+    cond = F.lit(True)
+    if date_from is not None:
+        cond = cond & (F.col(key) >= date_from)
+    if date_to is not None:
+        cond = cond & (F.col(key) <= date_to)
+    if "month_id" in df.columns:
+        if date_from is not None:
+            cond = cond & (F.col("month_id") >= date_from // 100)
+        if date_to is not None:
+            cond = cond & (F.col("month_id") <= date_to // 100)
+    return df.filter(cond)
+
+
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
                     k: int, spread_col: str, rank_col: str = "rank", buckets: int = 64) -> DataFrame:
     """Rows ranked 1..k within each group by ``order_cols`` (a total order).

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.plans.reports import (month_of_key, quarter_of_key, revenue_sum, top_k_per_group,
-                                    year_of_key)
+from martlake.plans.reports import (month_of_key, quarter_of_key, restrict_dates, restrict_keys, revenue_sum,
+                                    top_k_per_group, year_of_key)
 from martlake.plans.star import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, DIM_STORES_SQL, SALES_FACT_SQL
 
 
@@ -27,6 +27,33 @@ def sales_by_day(sales: DataFrame) -> DataFrame:
     return sales.groupBy("date_id").agg(*_measures())
 
 
+GRAINS = {
+    "day": lambda: [F.col("date_id")],
+    "month": lambda: [year_of_key().alias("year"), month_of_key().alias("month")],
+    "quarter": lambda: [year_of_key().alias("year"), quarter_of_key().alias("quarter")],
+    "year": lambda: [year_of_key().alias("year")],
+}
+
+
+def sales_by_date(sales: DataFrame, dimensions: dict[str, DataFrame] | None = None, grain: str = "day",
+                  by: tuple[str, ...] = (), date_from: int | None = None, date_to: int | None = None) -> DataFrame:
+    """Orders, units and revenue per day, month, quarter or year, optionally split by
+    dimension columns (``by``, taken from ``dimensions``: dim_products, dim_stores,
+    dim_customers keyed by their id). Date bounds are yyyyMMdd keys; on a fact laid
+    out by month they also prune month folders."""
+    lines = restrict_dates(sales, date_from, date_to)
+    wanted = list(by)
+    for name, dim in (dimensions or {}).items():
+        key = dim.columns[0]
+        cols = [c for c in wanted if c in dim.columns and c != key]
+        if cols:
+            lines = lines.join(dim.select(key, *cols), key, "left")
+            wanted = [c for c in wanted if c not in cols]
+    if wanted:
+        raise ValueError(f"no dimension holds {wanted}")
+    return lines.groupBy(*GRAINS[grain](), *by).agg(*_measures())
+
+
 def sales_by_month_category(sales: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Monthly orders, units and revenue per product category (the flagship report).
 
@@ -48,18 +75,18 @@ def sales_by_quarter_store(sales: DataFrame, dim_stores: DataFrame) -> DataFrame
         "year", "quarter", "store_id", "store_name", "region", "orders", "units", "revenue")
 
 
-def sales_by_customer(sales: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Orders, units, revenue and first/last purchase day per customer."""
-    agg = sales.groupBy("customer_id").agg(
+def sales_by_customer(sales: DataFrame, dim_customers: DataFrame, keys=None) -> DataFrame:
+    """Orders, units, revenue and first/last purchase day per customer (or only ``keys``)."""
+    agg = restrict_keys(sales, "customer_id", keys).groupBy("customer_id").agg(
         *_measures(), F.min("date_id").alias("first_date_id"), F.max("date_id").alias("last_date_id"))
     names = dim_customers.select("customer_id", "customer_name")
     return agg.join(names, "customer_id", "left").select(
         "customer_id", "customer_name", "orders", "units", "revenue", "first_date_id", "last_date_id")
 
 
-def sales_by_product(sales: DataFrame, dim_products: DataFrame) -> DataFrame:
+def sales_by_product(sales: DataFrame, dim_products: DataFrame, keys=None) -> DataFrame:
     """Units, revenue, distinct buyers and orders per product (grouped by id, not name)."""
-    agg = sales.groupBy("product_id").agg(
+    agg = restrict_keys(sales, "product_id", keys).groupBy("product_id").agg(
         F.sum("quantity").cast("long").alias("units"), revenue_sum().alias("revenue"),
         F.countDistinct("customer_id").alias("buyers"), F.countDistinct("order_id").alias("orders"))
     names = dim_products.select("product_id", "product_name", "category")

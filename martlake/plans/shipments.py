@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake import config
-from martlake.plans.reports import count_where
+from martlake.plans.reports import count_where, restrict_keys
 from martlake.plans.star import SHIPMENTS_FACT_SQL
 
 
@@ -18,9 +18,9 @@ def _status_counts():
             count_where(s == config.DELIVERED).alias("delivered")]
 
 
-def shipments_by_customer(shipments: DataFrame) -> DataFrame:
+def shipments_by_customer(shipments: DataFrame, keys=None) -> DataFrame:
     """Shipments per status and mean delivery days of delivered ones, per known customer."""
-    known = shipments.filter(F.col("customer_id").isNotNull())
+    known = restrict_keys(shipments, "customer_id", keys).filter(F.col("customer_id").isNotNull())
     delivered_days = F.when(F.col("status") == config.DELIVERED, F.col("delivery_time_days"))
     return known.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("shipments"), *_status_counts(),

@@ -12,24 +12,24 @@ from pyspark.sql import functions as F
 
 from martlake import config
 from martlake.functions.keys import date_key
-from martlake.plans.reports import count_where
+from martlake.plans.reports import count_where, restrict_keys
 from martlake.plans.star import WEB_ACTIVITY_FACT_SQL
 
 _FUNNEL = ["view", "add_to_cart", "purchase"]
 
 
-def web_by_customer(web: DataFrame) -> DataFrame:
+def web_by_customer(web: DataFrame, keys=None) -> DataFrame:
     """Events, distinct sessions and products, and first/last active day per customer."""
-    return web.groupBy("customer_id").agg(
+    return restrict_keys(web, "customer_id", keys).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("session_id").alias("sessions"),
         F.countDistinct("product_id").alias("products"),
         F.min("date_id").alias("first_date_id"), F.max("date_id").alias("last_date_id"))
 
 
-def web_by_product(web: DataFrame) -> DataFrame:
+def web_by_product(web: DataFrame, keys=None) -> DataFrame:
     """Events of each action (exact, case-sensitive) and distinct customers per product."""
     a = F.col("action")
-    return web.groupBy("product_id").agg(
+    return restrict_keys(web, "product_id", keys).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("events"),
         *[count_where(a == name).alias(name) for name in config.WEB_ACTIONS],
         F.countDistinct("customer_id").alias("customers"))

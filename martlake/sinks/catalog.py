@@ -56,7 +56,7 @@ def reset_star_schema(spark: SparkSession, database: str, location: str | None =
         create_table(spark, database, STAR_SPECS[name])
 
 
-def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
+def conform_types(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Columns of the spec, matched by name and cast to the declared types."""
     return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
 

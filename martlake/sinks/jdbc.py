@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlake.schemas import TableSpec
-from martlake.sinks.catalog import conform
+from martlake.sinks.catalog import conform_types
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, spec: TableSpec, properties: dict | None = None,
@@ -25,7 +25,7 @@ def jdbc_append(df: DataFrame, url: str, table: str, spec: TableSpec, properties
         if too_long:
             raise ValueError(f"{table}.{name} holds values longer than {bound} characters")
     props = {"batchsize": str(batch_size), "isolationLevel": "READ_COMMITTED", **(properties or {})}
-    conform(df, spec).write.jdbc(url, table, mode="append", properties=props)
+    conform_types(df, spec).write.jdbc(url, table, mode="append", properties=props)
 
 
 def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:

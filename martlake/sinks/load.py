@@ -21,7 +21,7 @@ from martlake.operators import checks, rules
 from martlake.plans.orders import order_totals_full
 from martlake.schemas import LOADED_SPECS, LOADED_TABLES
 from martlake.sinks import versioned
-from martlake.sinks.catalog import conform
+from martlake.sinks.catalog import conform_types
 
 # Input table each loaded table comes from.
 SOURCE_OF = {"orders": "order_headers"}
@@ -57,7 +57,7 @@ def conformed_tables(tables: dict[str, DataFrame], as_of: dt.datetime = config.D
         "shipments": rules.shipment_tracking(tables["shipments"], tables["order_headers"], as_of),
         "web_logs": tables["web_logs"],
     }
-    return {n: conform(df, LOADED_SPECS[n]) for n, df in out.items()}
+    return {n: conform_types(df, LOADED_SPECS[n]) for n, df in out.items()}
 
 
 def load_raw_tables(tables: dict[str, DataFrame], target: str,

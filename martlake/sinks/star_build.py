@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martlake.schemas import DIMENSIONS, FACT_LAYOUT, FACTS, STAR_SPECS
 from martlake.plans.star import Star
-from martlake.sinks.catalog import conform, create_database, drop_star_schema
+from martlake.sinks.catalog import conform_types, create_database, drop_star_schema
 from martlake.sinks.layout import clustered
 
 
@@ -43,10 +43,10 @@ def build_star_schema(spark: SparkSession, star: Star, database: str, location:
     create_database(spark, database, location)
     drop_star_schema(spark, database)
     for name in DIMENSIONS:
-        conform(star.table(name), STAR_SPECS[name]).write.mode("overwrite").saveAsTable(f"{database}.{name}")
+        conform_types(star.table(name), STAR_SPECS[name]).write.mode("overwrite").saveAsTable(f"{database}.{name}")
     for name in FACTS:
         date_col, keys = FACT_LAYOUT[name]
-        fact = clustered(conform(star.table(name), STAR_SPECS[name]), date_col, keys)
+        fact = clustered(conform_types(star.table(name), STAR_SPECS[name]), date_col, keys)
         fact.write.mode("overwrite").partitionBy("month_id").saveAsTable(f"{database}.{name}")
     stored = {n: spark.table(f"{database}.{n}") for n in DIMENSIONS + FACTS}
     rows = []

@@ -91,11 +91,15 @@ def gen_products(spark: SparkSession, catalog: DataFrame, n: int, seed: int) ->
     with_item = with_cat.withColumn(
         "item_index", (F.pmod(_h(seed, "products.item", pid), F.col("category_size")) + 1).cast("int"))
     picked = with_item.join(broadcast_if_small(items, n_items), ["category_index", "item_index"])
-    lo = F.col("base_price") * F.lit(config.PRICE_JITTER[0])
-    hi = F.col("base_price") * F.lit(config.PRICE_JITTER[1])
-    return picked.select(
-        "product_id", F.col("item_name").alias("product_name"), "category",
-        draw_money(_h(seed, "products.price", pid), lo, hi).alias("price"))
+    priced = price_jitter(picked, "base_price", "product_id", seed)
+    return priced.select("product_id", F.col("item_name").alias("product_name"), "category", "price")
+
+
+def price_jitter(df: DataFrame, base_col: str, key: str, seed: int, out: str = "price") -> DataFrame:
+    """A price in whole cents within [0.8, 1.2] × the base price, drawn per ``key``."""
+    lo = F.col(base_col) * F.lit(config.PRICE_JITTER[0])
+    hi = F.col(base_col) * F.lit(config.PRICE_JITTER[1])
+    return df.withColumn(out, draw_money(_h(seed, "products.price", F.col(key)), lo, hi))
 
 
 # -- orders and lines ------------------------------------------------------------
@@ -144,6 +148,35 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
 
 
+def channel_store(orders: DataFrame, stores_num: DataFrame, n_stores: int, seed: int) -> DataFrame:
+    """A uniformly drawn store for POS orders; NULL store for every other channel."""
+    pos = orders.filter(F.col("channel") == config.POS)
+    other = orders.filter(~(F.col("channel") == config.POS) | F.col("channel").isNull())
+    other = other.withColumn("store_id", F.lit(None).cast("long"))
+    if n_stores:
+        pos = sample_parent(pos, stores_num, "store_id", n_stores, seed, "orders.store", ["order_id"])
+    else:
+        pos = pos.withColumn("store_id", F.lit(None).cast("long"))
+    return pos.unionByName(other)
+
+
+def channel_payment(orders: DataFrame, seed: int) -> DataFrame:
+    """POS: cash, card or upi; any other channel: card, upi or wallet."""
+    h = _h(seed, "orders.payment", F.col("order_id"))
+    return orders.withColumn("payment_method", F.when(
+        F.col("channel") == config.POS, draw_choice(h, config.POS_PAYMENT_METHODS))
+        .otherwise(draw_choice(h, config.ONLINE_PAYMENT_METHODS)))
+
+
+def order_discount(orders: DataFrame, seed: int) -> DataFrame:
+    """A discount amount of 50.00-500.00 with probability 0.3, else 0.00; never NULL."""
+    oid = F.col("order_id")
+    discounted = draw_bool(_h(seed, "orders.discounted", oid), config.DISCOUNT_PROBABILITY)
+    return orders.withColumn("discount", F.when(
+        discounted, draw_money(_h(seed, "orders.discount", oid), *config.DISCOUNT_RANGE))
+        .otherwise(F.lit(0).cast("decimal(10,2)")))
+
+
 def _order_headers(spark: SparkSession, customers: DataFrame, stores: DataFrame, n: int, seed: int) -> DataFrame:
     customers_num, n_customers = number_parents(customers, "customer_id")
     stores_num, n_stores = number_parents(stores, "store_id")
@@ -154,24 +187,11 @@ def _order_headers(spark: SparkSession, customers: DataFrame, stores: DataFrame,
         "channel", draw_choice(_h(seed, "orders.channel", oid), config.CHANNELS))
     with_customer = sample_parent(base, customers_num, "customer_id", n_customers, seed, "orders.customer",
                                   ["order_id"])
-    pos = with_customer.filter(F.col("channel") == config.POS)
-    online = with_customer.filter(F.col("channel") != config.POS).withColumn("store_id", F.lit(None).cast("long"))
-    if n_stores:
-        pos = sample_parent(pos, stores_num, "store_id", n_stores, seed, "orders.store", ["order_id"])
-    else:
-        pos = pos.withColumn("store_id", F.lit(None).cast("long"))
-    orders = pos.unionByName(online)
-    is_pos = F.col("channel") == config.POS
-    discounted = draw_bool(_h(seed, "orders.discounted", oid), config.DISCOUNT_PROBABILITY)
+    orders = order_discount(channel_payment(channel_store(with_customer, stores_num, n_stores, seed), seed), seed)
     return orders.select(
         "order_id", "customer_id", "store_id",
         draw_timestamp(_h(seed, "orders.date", oid), config.ORDER_START, config.ORDER_END).alias("order_date"),
-        "channel",
-        F.when(is_pos, draw_choice(_h(seed, "orders.payment", oid), config.POS_PAYMENT_METHODS))
-        .otherwise(draw_choice(_h(seed, "orders.payment", oid), config.ONLINE_PAYMENT_METHODS))
-        .alias("payment_method"),
-        F.when(discounted, draw_money(_h(seed, "orders.discount", oid), *config.DISCOUNT_RANGE))
-        .otherwise(F.lit(0).cast("decimal(10,2)")).alias("discount"))
+        "channel", "payment_method", "discount")
 
 
 def gen_orders(spark: SparkSession, customers: DataFrame, stores: DataFrame, products: DataFrame, n: int,
@@ -249,6 +269,11 @@ def gen_sessions(customers: DataFrame, seed: int) -> DataFrame:
         .alias("session_start"))
 
 
+def event_time(h, session_start):
+    """The session start plus 0-60 whole minutes, drawn independently per event."""
+    return F.timestamp_add("MINUTE", draw_int(h, *config.EVENT_OFFSET_MINUTES), session_start)
+
+
 def gen_web_logs(customers: DataFrame, products: DataFrame, seed: int) -> DataFrame:
     """1-5 events per session, each with a product, an action and a time within the hour.
 
@@ -265,10 +290,9 @@ def gen_web_logs(customers: DataFrame, products: DataFrame, seed: int) -> DataFr
     with_product = sample_parent(events, products_num, "product_id", n_products, seed, "web_logs.product",
                                  ["customer_id", "session_number", "pos"])
     pos = F.col("pos")
-    minutes = draw_int(_h(seed, "web_logs.minutes", cid, sn, pos), *config.EVENT_OFFSET_MINUTES)
     drawn = with_product.select(
         "customer_id", "session_number", "pos", "product_id",
-        F.timestamp_add("MINUTE", minutes, F.col("session_start")).alias("view_date"),
+        event_time(_h(seed, "web_logs.minutes", cid, sn, pos), F.col("session_start")).alias("view_date"),
         draw_choice(_h(seed, "web_logs.action", cid, sn, pos), config.WEB_ACTIONS).alias("action"),
         "session_id")
     numbered = dense_ids(drawn, ["customer_id", "session_number", "pos"], "web_log_id")
