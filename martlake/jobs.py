@@ -115,6 +115,22 @@ def monthly_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return order_reports.monthly_revenue_reconciliation(_totals(spark, root))
 
 
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who order again within 30, 60 and 90 days, per first-order month."""
+    return order_reports.repeat_purchase_rate(read_raw(spark, root).order_headers)
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per channel and number of lines."""
+    return order_reports.basket_size_distribution(_totals(spark, root))
+
+
+def store_monthly_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Stores ranked by monthly revenue within their region, with month-over-month change."""
+    star = star_of(spark, root)
+    return sales_reports.store_monthly_ranking(star.sales_fact, star.dim_stores)
+
+
 def customer_order_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Mean and longest gap between consecutive orders of repeat customers."""
     return order_reports.customer_order_gaps(read_raw(spark, root).order_headers)

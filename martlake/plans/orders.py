@@ -104,6 +104,42 @@ def hourly_order_profile(headers: DataFrame) -> DataFrame:
     return agg.withColumn("share", F.col("orders") / F.sum("orders").over(w))
 
 
+def repeat_purchase_rate(headers: DataFrame, windows: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Per first-order month: customers, and how many ordered again within 30, 60 and 90 days.
+
+    The second order is the customer's second-earliest dated order (an order
+    at the same moment as the first counts, with a gap of 0). It is found with
+    two aggregations and a join on the customer, never by sorting a
+    customer's orders in one task.
+    """
+    dated = headers.filter(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()).select(
+        "customer_id", epoch_seconds("order_date").alias("_t"))
+    firsts = dated.groupBy("customer_id").agg(F.min("_t").alias("_first"))
+    per_customer = dated.join(firsts, "customer_id").groupBy("customer_id").agg(
+        F.first("_first").alias("_first"),
+        F.count_if(F.col("_t") == F.col("_first")).alias("_at_first"),
+        F.min(F.when(F.col("_t") > F.col("_first"), F.col("_t"))).alias("_next"))
+    second = F.when(F.col("_at_first") >= 2, F.col("_first")).otherwise(F.col("_next"))
+    gap_days = (second - F.col("_first")) / 86400.0
+    first_ts = F.timestamp_add("SECOND", F.col("_first"), F.lit(_EPOCH).cast("timestamp_ntz"))
+    cohorts = per_customer.select(F.year(first_ts).alias("cohort_year"), F.month(first_ts).alias("cohort_month"),
+                                  gap_days.alias("_gap"))
+    agg = cohorts.groupBy("cohort_year", "cohort_month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        *[F.count_if(F.col("_gap") <= d).cast("long").alias(f"repeat_{d}") for d in windows])
+    return agg.withColumn("repeat_rate", F.col(f"repeat_{windows[-1]}") / F.col("customers"))
+
+
+def basket_size_distribution(totals: DataFrame) -> DataFrame:
+    """Orders per channel and number of lines, with the share of the channel and mean net total."""
+    agg = totals.groupBy("channel", "line_count").agg(
+        F.count(F.lit(1)).alias("orders"), F.avg(F.col("total_amount").cast("double")).alias("avg_total"))
+    # At most one row per basket size and channel reaches this window.
+    w = Window.partitionBy("channel")
+    return agg.withColumn("share", F.col("orders") / F.sum("orders").over(w)).select(
+        "channel", "line_count", "orders", "share", "avg_total")
+
+
 def web_orders_by_day(headers: DataFrame) -> DataFrame:
     """Distinct (customer_id, date_id) of dated orders, any channel."""
     return (headers.filter(F.col("order_date").isNotNull())
@@ -191,3 +227,29 @@ WITH a AS (
 )
 SELECT channel, hour, orders, customers, orders / sum(orders) OVER (PARTITION BY channel) AS share FROM a
 """
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH o AS (
+  SELECT customer_id, epoch(order_date)::BIGINT AS t,
+         row_number() OVER (PARTITION BY customer_id ORDER BY order_date) AS k
+  FROM order_headers WHERE order_date IS NOT NULL AND customer_id IS NOT NULL
+), c AS (
+  SELECT customer_id, min(t) AS first_t, min(CASE WHEN k = 2 THEN t END) AS second_t FROM o GROUP BY customer_id
+), g AS (
+  SELECT year(make_timestamp(first_t * 1000000))::INTEGER AS cohort_year,
+         month(make_timestamp(first_t * 1000000))::INTEGER AS cohort_month,
+         (second_t - first_t) / 86400.0 AS gap FROM c
+)
+SELECT cohort_year, cohort_month, count(*) AS customers, count(*) FILTER (WHERE gap <= 30) AS repeat_30,
+       count(*) FILTER (WHERE gap <= 60) AS repeat_60, count(*) FILTER (WHERE gap <= 90) AS repeat_90,
+       count(*) FILTER (WHERE gap <= 90) / count(*) AS repeat_rate
+FROM g GROUP BY ALL
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH a AS (
+  SELECT channel, line_count, count(*) AS orders, avg(total_amount::DOUBLE) AS avg_total
+  FROM ({ORDER_TOTALS_FULL_SQL}) GROUP BY ALL
+)
+SELECT channel, line_count, orders, orders / sum(orders) OVER (PARTITION BY channel) AS share, avg_total FROM a
+"""

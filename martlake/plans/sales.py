@@ -8,7 +8,7 @@ result is at most one row per dimension member.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.plans.reports import (month_of_key, quarter_of_key, restrict_dates, restrict_keys, revenue_sum,
@@ -125,6 +125,27 @@ def customer_cohort_sales(sales: DataFrame, dim_customers: DataFrame) -> DataFra
                  F.countDistinct("order_id").alias("orders"), revenue_sum().alias("revenue")))
 
 
+def store_monthly_ranking(sales: DataFrame, dim_stores: DataFrame) -> DataFrame:
+    """Store sales per month ranked within the store's region, with the change on
+    the store's previous calendar month (NULL when it had no sales then).
+
+    Online sales (no store) are left out. Ranking runs over one row per store and
+    month, so each window holds at most the stores of one region.
+    """
+    per_store = (sales.filter(F.col("store_id").isNotNull())
+                 .groupBy(year_of_key().alias("year"), month_of_key().alias("month"), "store_id")
+                 .agg(revenue_sum().alias("revenue"), F.countDistinct("order_id").alias("orders")))
+    with_region = per_store.join(dim_stores.select("store_id", "region"), "store_id", "left")
+    month_no = F.col("year") * 12 + F.col("month")
+    previous = with_region.select("store_id", (month_no + 1).alias("_m"), F.col("revenue").alias("prev_revenue"))
+    joined = with_region.withColumn("_m", month_no).join(previous, ["store_id", "_m"], "left")
+    w = Window.partitionBy("year", "month", "region").orderBy(F.col("revenue").desc(), F.col("store_id").asc())
+    return joined.select(
+        "year", "month", "region", "store_id", "orders", "revenue",
+        F.row_number().over(w).cast("int").alias("rank"), "prev_revenue",
+        (F.col("revenue") - F.col("prev_revenue")).cast("decimal(18,2)").alias("revenue_change"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
 # ---------------------------------------------------------------------------
@@ -201,3 +222,15 @@ SELECT year(d.registration_date)::INTEGER AS cohort_year, month(d.registration_d
 FROM ({SALES_FACT_SQL}) s JOIN ({DIM_CUSTOMERS_SQL}) d USING (customer_id)
 GROUP BY ALL
 """
+
+STORE_MONTHLY_RANKING_SQL = f"""
+WITH a AS (
+  SELECT {_YEAR} AS year, {_MONTH} AS month, store_id, coalesce(sum(revenue), 0)::DECIMAL(18,2) AS revenue,
+         count(DISTINCT order_id) AS orders
+  FROM ({SALES_FACT_SQL}) WHERE store_id IS NOT NULL GROUP BY ALL
+), r AS (SELECT a.*, d.region FROM a LEFT JOIN ({DIM_STORES_SQL}) d USING (store_id))
+SELECT r.year, r.month, r.region, r.store_id, r.orders, r.revenue,
+       row_number() OVER (PARTITION BY r.year, r.month, r.region ORDER BY r.revenue DESC, r.store_id)::INTEGER AS rank,
+       p.revenue AS prev_revenue, (r.revenue - p.revenue)::DECIMAL(18,2) AS revenue_change
+FROM r LEFT JOIN a p ON p.store_id = r.store_id AND p.year * 12 + p.month + 1 = r.year * 12 + r.month
+"""

@@ -41,6 +41,9 @@ CASES = {
     "customer_order_gaps": orders.CUSTOMER_ORDER_GAPS_SQL,
     "orders_before_registration": orders.ORDERS_BEFORE_REGISTRATION_SQL,
     "hourly_order_profile": orders.HOURLY_ORDER_PROFILE_SQL,
+    "repeat_purchase_rate": orders.REPEAT_PURCHASE_RATE_SQL,
+    "basket_size_distribution": orders.BASKET_SIZE_DISTRIBUTION_SQL,
+    "store_monthly_ranking": sales.STORE_MONTHLY_RANKING_SQL,
     "inventory_by_store": inventory.INVENTORY_BY_STORE_SQL,
     "inventory_by_product": inventory.INVENTORY_BY_PRODUCT_SQL,
     "reorder_alerts": inventory.REORDER_ALERTS_SQL,
