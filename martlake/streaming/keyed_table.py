@@ -2,10 +2,15 @@
 
 Streaming aggregations in update mode emit, for every key touched by a
 micro-batch, the key's complete new value. Each micro-batch's output is
-written to its own ``batch_id=N`` folder, replacing that folder if the batch is
-replayed after a failure, so every batch lands exactly once. Reading takes,
-per key, the row of the highest batch: the latest value. ``compact`` folds the
-history into one snapshot folder when it grows.
+written to its own ``batches/batch_id=N`` folder, replacing that folder if the
+batch is replayed after a failure, so every batch lands exactly once. Reading
+takes, per key, the row of the highest batch: the latest value.
+
+So that reads do not scan an ever longer history, every ``compact_every``
+batches the current values are written as a snapshot ``snapshots/v=N`` (N the
+last batch it includes) with a marker written last. A read then takes the
+newest marked snapshot plus only the batches after it. Older folders are left
+for the storage's retention policy to expire.
 """
 
 from __future__ import annotations
@@ -15,21 +20,62 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlake.sinks import versioned
+
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_every: int = 50):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
+
+    @property
+    def _batches(self) -> str:
+        return f"{self.folder}/batches"
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.folder}/snapshots"
 
     def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` target: replaces this batch's folder with its rows."""
-        batch.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self._batches}/batch_id={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def _history(self, after: int | None) -> DataFrame | None:
+        if not versioned.exists(self.spark, self._batches):
+            return None
+        history = self.spark.read.parquet(self._batches)
+        return history if after is None else history.filter(F.col("batch_id") > after)
 
-    def read(self) -> DataFrame:
+    def read(self, upto: int | None = None) -> DataFrame:
         """Latest value per key. The max over (batch_id, row) combines map-side."""
-        history = self.spark.read.parquet(self.folder)
-        values = [c for c in history.columns if c not in self.keys and c != "batch_id"]
-        latest = history.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+        snap = versioned.latest_version(self.spark, self._snapshots)
+        if upto is not None and snap is not None and snap > upto:
+            snap = max((v for v in versioned.committed_versions(self.spark, self._snapshots) if v <= upto),
+                       default=None)
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.parquet(versioned.version_path(self._snapshots, snap))
+                         .withColumn("batch_id", F.lit(snap)))
+        history = self._history(snap)
+        if history is not None:
+            if upto is not None:
+                history = history.filter(F.col("batch_id") <= upto)
+            parts.append(history)
+        if not parts:
+            raise FileNotFoundError(f"{self.folder} holds no batches")
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+    def compact(self, batch_id: int) -> None:
+        """Writes the current values up to ``batch_id`` as a marked snapshot."""
+        path = versioned.version_path(self._snapshots, batch_id)
+        self.read(upto=batch_id).write.mode("overwrite").parquet(path)
+        versioned.write_marker(self.spark, path)
