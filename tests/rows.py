@@ -23,6 +23,7 @@ def d(s: str) -> dt.date:
 
 def raw_set(spark: SparkSession, **overrides: list[tuple]) -> dict[str, DataFrame]:
     """A small, clean set of the eight raw tables; keyword arguments replace tables' rows."""
+    # Names, e-mail addresses and stores below are made up for the tests.
     base = {
         "customers": [(1, "Asha Rao", "asha.1@example.com", "Mumbai", d("2023-01-05"), "new"),
                       (2, "Ravi Iyer", "ravi.2@example.com", "Delhi", d("2024-02-01"), "returning")],

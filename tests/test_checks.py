@@ -16,6 +16,7 @@ def test_clean_rows_pass_every_check(spark):
 
 
 def test_planted_faults_are_reported(spark):
+    # Made-up customers and orders with deliberately planted faults.
     tables = raw_set(
         spark,
         customers=[(1, "Asha Rao", "asha.1@example.com", "Mumbai", d("2023-01-05"), "new"),
