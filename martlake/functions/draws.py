@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martlake.functions.keys import add_seconds, ntz_literal
+
 HASH_BITS = 52
 HASH_SPACE = 1 << HASH_BITS
 
@@ -68,4 +70,4 @@ def draw_date(h: Column, start: dt.date, end: dt.date) -> Column:
 def draw_timestamp(h: Column, start: dt.datetime, end: dt.datetime) -> Column:
     """Timestamp without time zone in [start, end], whole seconds."""
     seconds = int((end - start).total_seconds())
-    return F.timestamp_add("SECOND", draw_int(h, 0, seconds), F.lit(start).cast("timestamp_ntz"))
+    return add_seconds(ntz_literal(start), draw_int(h, 0, seconds))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,3 +23,70 @@ def month_id_of(key: Column | str) -> Column:
 def key_to_date(key: Column | str) -> Column:
     key = F.col(key) if isinstance(key, str) else key
     return F.to_date(key.cast("string"), "yyyyMMdd")
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock timestamp literal without time zone.
+
+    Built from text, so the session's time zone cannot shift it (a Python
+    datetime literal is read in the session time zone before the cast).
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+# Wall-clock arithmetic on timestamps without time zone. Spark resolves some
+# timestamp functions through the session time zone, which moves wall-clock
+# times that do not exist there (a daylight-saving gap); these helpers work on
+# the calendar fields alone, so every session computes the same values.
+
+_EPOCH_DAY = dt.date(1970, 1, 1)
+
+
+def _c(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def epoch_seconds(c: Column | str) -> Column:
+    """Whole seconds from 1970-01-01 00:00 to a wall-clock timestamp."""
+    c = _c(c)
+    days = F.datediff(F.to_date(c), F.lit(_EPOCH_DAY)).cast("long")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
+def _fraction(c: Column) -> Column:
+    """Seconds within the minute, fraction included."""
+    return F.extract(F.lit("SECOND"), c)
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The wall-clock timestamp ``seconds`` after 1970-01-01 00:00."""
+    days = F.floor(seconds / 86400)
+    rest = seconds - days * 86400
+    day = F.date_add(F.lit(_EPOCH_DAY), days.cast("int"))
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.floor(rest / 3600).cast("int"),
+                                F.floor(rest % 3600 / 60).cast("int"), (rest % 60).cast("decimal(8,6)"))
+
+
+def add_seconds(c: Column | str, seconds: Column) -> Column:
+    """Wall-clock timestamp plus a number of seconds (sub-second part kept)."""
+    c = _c(c)
+    total = epoch_seconds(c) + seconds.cast("long")
+    days = F.floor(total / 86400)
+    rest = total - days * 86400
+    day = F.date_add(F.lit(_EPOCH_DAY), days.cast("int"))
+    secs = (rest % 60).cast("decimal(8,6)") + (_fraction(c) - F.second(c)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.floor(rest / 3600).cast("int"),
+                                F.floor(rest % 3600 / 60).cast("int"), secs)
+
+
+def add_days(c: Column | str, days: Column) -> Column:
+    """Wall-clock timestamp plus whole days: same time of day, later date."""
+    c = _c(c)
+    day = F.date_add(F.to_date(c), days.cast("int"))
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.hour(c), F.minute(c), _fraction(c))
+
+
+def hour_start(c: Column | str) -> Column:
+    """The wall-clock timestamp truncated to its hour."""
+    c = _c(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

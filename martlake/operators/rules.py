@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlake import config
+from martlake.functions.keys import add_days, ntz_literal
 from martlake.functions.money import to_money
 
 
@@ -125,19 +126,19 @@ def online_orders(orders: DataFrame) -> DataFrame:
 
 
 def ship_time(order_date: Column, lag_days: Column) -> Column:
-    return F.timestamp_add("DAY", lag_days, order_date)
+    return add_days(order_date, lag_days)
 
 
 def shipment_schedule(plans: DataFrame, order_date: str = "order_date", lag: str = "dispatch_lag_days",
                       transit: str = "transit_days") -> DataFrame:
     """Adds ``ship`` = order time + lag and ``arrive`` = ship + transit, as full timestamps."""
     ship = ship_time(F.col(order_date), F.col(lag))
-    return plans.withColumn("ship", ship).withColumn("arrive", F.timestamp_add("DAY", F.col(transit), ship))
+    return plans.withColumn("ship", ship).withColumn("arrive", add_days(ship, F.col(transit)))
 
 
 def shipment_status(ship: Column, arrive: Column, as_of: dt.datetime) -> Column:
     """pending if it ships after ``as_of``; else in_transit if it arrives after; else delivered."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = ntz_literal(as_of)
     return (F.when(ship > t, F.lit(config.PENDING))
             .when(arrive > t, F.lit(config.IN_TRANSIT))
             .when(arrive <= t, F.lit(config.DELIVERED)))

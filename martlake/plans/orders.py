@@ -4,21 +4,13 @@ floor, monthly reconciliation, order gaps, early orders and the hourly profile.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlake.functions.keys import date_key
+from martlake.functions.keys import date_key, epoch_seconds, from_epoch_seconds
 from martlake.operators import rules
 from martlake.plans.star import DIM_CUSTOMERS_SQL, DISTINCT_LINES_SQL, _money_sql
 
-_EPOCH = dt.datetime(1970, 1, 1)
-
-
-def epoch_seconds(c: str) -> F.Column:
-    """Seconds since 1970-01-01 of a timestamp without time zone."""
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(c))
 
 
 def order_totals_full(headers: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -80,8 +72,8 @@ def customer_order_gaps(headers: DataFrame) -> DataFrame:
     repeat = agg.filter(F.col("orders") >= 2)
     return repeat.select(
         "customer_id", F.col("orders").cast("long").alias("orders"),
-        F.timestamp_add("SECOND", F.col("_first"), F.lit(_EPOCH).cast("timestamp_ntz")).alias("first_order"),
-        F.timestamp_add("SECOND", F.col("_last"), F.lit(_EPOCH).cast("timestamp_ntz")).alias("last_order"),
+        from_epoch_seconds(F.col("_first")).alias("first_order"),
+        from_epoch_seconds(F.col("_last")).alias("last_order"),
         ((F.col("_last") - F.col("_first")) / (F.col("orders") - 1) / 86400.0).alias("mean_gap_days"),
         (F.col("_max_gap") / 86400.0).alias("max_gap_days"))
 
@@ -121,7 +113,7 @@ def repeat_purchase_rate(headers: DataFrame, windows: tuple[int, ...] = (30, 60,
         F.min(F.when(F.col("_t") > F.col("_first"), F.col("_t"))).alias("_next"))
     second = F.when(F.col("_at_first") >= 2, F.col("_first")).otherwise(F.col("_next"))
     gap_days = (second - F.col("_first")) / 86400.0
-    first_ts = F.timestamp_add("SECOND", F.col("_first"), F.lit(_EPOCH).cast("timestamp_ntz"))
+    first_ts = from_epoch_seconds(F.col("_first"))
     cohorts = per_customer.select(F.year(first_ts).alias("cohort_year"), F.month(first_ts).alias("cohort_month"),
                                   gap_days.alias("_gap"))
     agg = cohorts.groupBy("cohort_year", "cohort_month").agg(

@@ -72,10 +72,33 @@ def dim_date(sales: DataFrame, inventory: DataFrame, shipments: DataFrame, web:
             .unionByName(shipments.select(F.col("shipment_date_id").alias("k")))
             .unionByName(shipments.select(F.col("delivery_date_id").alias("k")))
             .unionByName(web.select(F.col("date_id").alias("k"))))
+    return dim_date_from_keys(keys)
+
+
+def dim_date_from_keys(keys: DataFrame) -> DataFrame:
+    """The calendar from the least to the greatest non-NULL key of column ``k``."""
     bounds = keys.agg(F.min("k").alias("lo"), F.max("k").alias("hi")).filter(F.col("lo").isNotNull())
     return calendar(key_to_date(F.col("lo")), key_to_date(F.col("hi")), bounds)
 
 
+def fact_date_keys(raw: RawTables, shipments: DataFrame) -> DataFrame:
+    """The date keys the four facts use, from plans cheaper than the facts themselves.
+
+    Deduplication never changes which dates occur, so web and stock dates come
+    straight from their scans; a sales date is a dated order with at least one
+    line (a semi join against the lines' distinct order ids); shipment dates
+    need the tracking rules and come from the shipments fact.
+    """
+    ordered = raw.order_items.select("order_id").distinct()
+    sales_keys = (raw.order_headers.filter(F.col("order_date").isNotNull())
+                  .join(ordered, "order_id", "left_semi").select(date_key("order_date").alias("k")))
+    return (sales_keys
+            .unionByName(raw.inventory.select(date_key("last_updated").alias("k")))
+            .unionByName(raw.web_logs.select(date_key("view_date").alias("k")))
+            .unionByName(shipments.select(F.col("shipment_date_id").alias("k")))
+            .unionByName(shipments.select(F.col("delivery_date_id").alias("k"))))
+
+
 def sales_fact(headers: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """One row per distinct order line whose order exists with a known date.
 
@@ -156,7 +179,7 @@ class Star:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dim_date(self.sales_fact, self.inventory_fact, self.shipments_fact, self.web_activity_fact)
+        return dim_date_from_keys(fact_date_keys(self.raw, self.shipments_fact))
 
     @cached_property
     def current_stock(self) -> DataFrame:

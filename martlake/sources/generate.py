@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from martlake import config
 from martlake.functions.draws import (draw_bool, draw_choice, draw_date, draw_int, draw_money, draw_timestamp,
                                       row_hash)
+from martlake.functions.keys import add_seconds
 from martlake.functions.money import fits_money
 from martlake.functions.names import company_name, person_name, session_key, unique_email
 from martlake.operators import rules
@@ -271,7 +272,7 @@ def gen_sessions(customers: DataFrame, seed: int) -> DataFrame:
 
 def event_time(h, session_start):
     """The session start plus 0-60 whole minutes, drawn independently per event."""
-    return F.timestamp_add("MINUTE", draw_int(h, *config.EVENT_OFFSET_MINUTES), session_start)
+    return add_seconds(session_start, draw_int(h, *config.EVENT_OFFSET_MINUTES) * 60)
 
 
 def gen_web_logs(customers: DataFrame, products: DataFrame, seed: int) -> DataFrame:

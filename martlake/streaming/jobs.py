@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.functions.keys import date_key
+from martlake.functions.keys import date_key, hour_start
 from martlake.operators import rules
 from martlake.plans.web import duration_minutes
 from martlake.streaming.keyed_table import KeyedTable
@@ -49,7 +49,7 @@ def stream_hourly_product_actions(spark: SparkSession, source: str, out: str, ch
                                   glob: str | None = None) -> DataFrame:
     """Per (product, hour, action): distinct events and customers, late events included."""
     dated = (table_stream(spark, source, "web_logs", glob).filter(F.col("view_date").isNotNull())
-             .withColumn("hour_start", F.date_trunc("hour", F.col("view_date")).cast("timestamp_ntz")))
+             .withColumn("hour_start", hour_start("view_date")))
     keys = ["product_id", "hour_start", "action"]
     events = dated.dropDuplicates(["web_log_id"]).select(*keys, F.lit(1).alias("_e"), F.lit(0).alias("_c"))
     customers = (dated.dropDuplicates([*keys, "customer_id"])
