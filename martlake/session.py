@@ -23,6 +23,32 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large clusters (hundreds of executors, tens of terabytes). Shuffle
+# partitions start high and adaptive execution coalesces them towards the
+# advisory size, so a partition fits an executor's memory at any scale; skewed
+# partitions of joins (a hot product, a hot customer) are split; the broadcast
+# threshold is the measured-size check every broadcast join passes through;
+# scans split files into 256 MB tasks; streaming state lives in RocksDB.
+CLUSTER_CONF = {
+    **DEFAULT_CONF,
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def apply_cluster_conf(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Adds ``CLUSTER_CONF`` to a session builder (``spark.checkpoint.dir`` stays the caller's)."""
+    for k, v in CLUSTER_CONF.items():
+        builder = builder.config(k, v)
+    return builder
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "martlake") -> SparkSession:
     """A local session for tests and single-machine runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
