@@ -44,7 +44,8 @@ def approx_order_total_quantiles(totals: DataFrame, quantiles=(0.5, 0.9, 0.99),
 def approx_heavy_products(web: DataFrame, min_share: float = 0.02) -> DataFrame:
     """Products holding at least ``min_share`` of all web events, with their counts and shares."""
     per_product = web.groupBy("product_id").agg(F.count(F.lit(1)).alias("events_estimate"))
-    # The total is a scalar subquery: one number, no single-task window over all products.
-    total = web.agg(F.count(F.lit(1))).scalar()
+    # The total is a scalar subquery over the per-product counts (it reuses their
+    # exchange): one number, and no single-task window over all products.
+    total = per_product.agg(F.sum("events_estimate")).scalar()
     shares = per_product.withColumn("share_estimate", F.col("events_estimate") / total)
     return shares.filter(F.col("share_estimate") >= min_share)

@@ -31,8 +31,8 @@ def delivery_time_distribution(shipments: DataFrame) -> DataFrame:
     """Delivered shipments per number of delivery days, with share and cumulative share."""
     delivered = shipments.filter(F.col("status") == config.DELIVERED)
     agg = delivered.groupBy("delivery_time_days").agg(F.count(F.lit(1)).alias("shipments"))
-    total = delivered.agg(F.count(F.lit(1))).scalar()
-    # One row per distinct number of days reaches the running-total window.
+    # One row per distinct number of delivery days (a handful) reaches these windows.
+    total = F.sum("shipments").over(Window.partitionBy())
     running = F.sum("shipments").over(
         Window.orderBy(F.col("delivery_time_days").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
