@@ -298,6 +298,18 @@ def product_overview(spark: SparkSession, root: str) -> DataFrame:
                                      star.current_stock)
 
 
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, net revenue, average order value and recency per customer as of 2025-07-01."""
+    star = star_of(spark, root)
+    return overview.customer_lifetime_value(star.dim_customers, _totals(spark, root))
+
+
+def stock_cover_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days current stock lasts at the last 30 days' store sales rate, per store and product."""
+    star = star_of(spark, root)
+    return inventory_reports.stock_cover_days(star.sales_fact, star.current_stock)
+
+
 def catalog_items(spark: SparkSession, root: str) -> DataFrame:
     """The nested product catalog flattened to one row per item."""
     return flatten_catalog(read_raw(spark, root).product_catalog)

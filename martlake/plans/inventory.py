@@ -4,10 +4,13 @@ product): per store, per product, reorder alerts, coverage gaps and sell-through
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake import config
+from martlake.functions.keys import date_key
 from martlake.plans.reports import count_where, restrict_keys
 from martlake.plans.star import CURRENT_STOCK_SQL, DIM_PRODUCTS_SQL, DIM_STORES_SQL, SALES_FACT_SQL
 
@@ -88,6 +91,25 @@ def sell_through_by_store_product(sales: DataFrame, stock: DataFrame) -> DataFra
         F.when(q > 0, F.coalesce(F.col("units_sold"), F.lit(0)) / q).alias("sold_to_stock"))
 
 
+def stock_cover_days(sales: DataFrame, stock: DataFrame, as_of: dt.datetime = config.DEFAULT_AS_OF,
+                     days: int = 30) -> DataFrame:
+    """Per current stock row: store units sold in the ``days`` days before ``as_of``
+    and how many days the stock on hand lasts at that daily rate (NULL when
+    nothing sold or the stock is not positive)."""
+    end = date_key(F.lit(as_of.date()))
+    start = date_key(F.date_sub(F.lit(as_of.date()), days))
+    recent = (sales.filter(F.col("store_id").isNotNull() & (F.col("date_id") >= start) & (F.col("date_id") < end))
+              .groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units_sold")))
+    joined = stock.select("store_id", "product_id", "quantity_on_hand").join(
+        recent, ["store_id", "product_id"], "left")
+    sold = F.coalesce(F.col("units_sold"), F.lit(0)).cast("long")
+    rate = sold / F.lit(float(days))
+    return joined.select(
+        "store_id", "product_id", "quantity_on_hand", sold.alias("units_sold_30d"),
+        rate.alias("daily_units"),
+        F.when((sold > 0) & (F.col("quantity_on_hand") > 0), F.col("quantity_on_hand") / rate).alias("cover_days"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
 # ---------------------------------------------------------------------------
@@ -135,3 +157,16 @@ SELECT coalesce(s.store_id, c.store_id) AS store_id, coalesce(s.product_id, c.pr
        CASE WHEN c.quantity_on_hand > 0 THEN coalesce(s.units_sold, 0) / c.quantity_on_hand END AS sold_to_stock
 FROM sold s FULL OUTER JOIN ({CURRENT_STOCK_SQL}) c ON s.store_id = c.store_id AND s.product_id = c.product_id
 """
+
+STOCK_COVER_DAYS_SQL = f"""
+WITH sold AS (
+  SELECT store_id, product_id, sum(quantity) AS units
+  FROM ({SALES_FACT_SQL})
+  WHERE store_id IS NOT NULL AND date_id >= 20250601 AND date_id < 20250701 GROUP BY ALL
+)
+SELECT c.store_id, c.product_id, c.quantity_on_hand, coalesce(s.units, 0)::BIGINT AS units_sold_30d,
+       coalesce(s.units, 0) / 30.0 AS daily_units,
+       CASE WHEN coalesce(s.units, 0) > 0 AND c.quantity_on_hand > 0
+            THEN c.quantity_on_hand / (coalesce(s.units, 0) / 30.0) END AS cover_days
+FROM ({CURRENT_STOCK_SQL}) c LEFT JOIN sold s USING (store_id, product_id)
+"""

@@ -4,10 +4,13 @@ entity first, so the final joins are one-to-one."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake import config
+from martlake.functions.keys import epoch_seconds, ntz_literal
 from martlake.plans.reports import count_where, revenue_sum
 from martlake.plans.star import (CURRENT_STOCK_SQL, DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, SALES_FACT_SQL,
                                  SHIPMENTS_FACT_SQL, WEB_ACTIVITY_FACT_SQL)
@@ -61,6 +64,25 @@ def product_overview(dim_products: DataFrame, sales: DataFrame, web: DataFrame,
     return joined.select("product_id", *_zero(cols, money=("revenue",)))
 
 
+def customer_lifetime_value(dim_customers: DataFrame, totals: DataFrame,
+                            as_of: dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Per known customer: dated orders up to ``as_of``, net revenue, average order
+    value (rounded half up to cents), first and last order and days since the
+    last order (NULLs without orders)."""
+    dated = totals.filter(F.col("order_date").isNotNull() & (F.col("order_date") <= ntz_literal(as_of)))
+    per_customer = dated.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("net_revenue"),
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+    joined = dim_customers.select("customer_id").join(per_customer, "customer_id", "left")
+    orders = F.coalesce(F.col("orders"), F.lit(0)).cast("long")
+    revenue = F.coalesce(F.col("net_revenue"), F.lit(0)).cast("decimal(18,2)")
+    since = (epoch_seconds(ntz_literal(as_of)) - epoch_seconds("last_order")) / 86400.0
+    return joined.select(
+        "customer_id", orders.alias("orders"), revenue.alias("net_revenue"),
+        F.when(orders > 0, (revenue / orders).cast("decimal(18,2)")).alias("avg_order_value"),
+        "first_order", "last_order", since.alias("days_since_last_order"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
 # ---------------------------------------------------------------------------
@@ -108,3 +130,26 @@ SELECT p.product_id, coalesce(s.units, 0)::BIGINT AS units, coalesce(s.revenue,
 FROM ({DIM_PRODUCTS_SQL}) p LEFT JOIN s USING (product_id) LEFT JOIN w USING (product_id)
 LEFT JOIN st USING (product_id)
 """
+
+
+def _customer_lifetime_value_sql() -> str:
+    from martlake.plans.orders import ORDER_TOTALS_FULL_SQL
+
+    return f"""
+WITH t AS (
+  SELECT customer_id, count(*) AS orders, sum(total_amount) AS net_revenue, min(order_date) AS first_order,
+         max(order_date) AS last_order
+  FROM ({ORDER_TOTALS_FULL_SQL})
+  WHERE order_date IS NOT NULL AND order_date <= TIMESTAMP '2025-07-01 00:00:00' GROUP BY customer_id
+)
+SELECT c.customer_id, coalesce(t.orders, 0)::BIGINT AS orders, coalesce(t.net_revenue, 0)::DECIMAL(18,2) AS net_revenue,
+       CASE WHEN coalesce(t.orders, 0) > 0
+            THEN (((t.net_revenue * 100)::BIGINT * 2 + t.orders) // (2 * t.orders) / 100)::DECIMAL(18,2) END
+           AS avg_order_value,
+       t.first_order, t.last_order,
+       (epoch(TIMESTAMP '2025-07-01 00:00:00') - epoch(t.last_order)) / 86400.0 AS days_since_last_order
+FROM ({DIM_CUSTOMERS_SQL}) c LEFT JOIN t USING (customer_id)
+"""
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = _customer_lifetime_value_sql()

@@ -62,6 +62,8 @@ CASES = {
     "dense_row_ids": web.DENSE_ROW_IDS_SQL,
     "customer_overview": overview.CUSTOMER_OVERVIEW_SQL,
     "product_overview": overview.PRODUCT_OVERVIEW_SQL,
+    "customer_lifetime_value": overview.CUSTOMER_LIFETIME_VALUE_SQL,
+    "stock_cover_days": inventory.STOCK_COVER_DAYS_SQL,
     "catalog_items": catalog.CATALOG_ITEMS_SQL,
     "product_name_collisions": products.PRODUCT_NAME_COLLISIONS_SQL,
     "check_primary_keys": checks.CHECK_PRIMARY_KEYS_SQL,
