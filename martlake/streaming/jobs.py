@@ -92,16 +92,21 @@ def stream_session_summary(spark: SparkSession, source: str, out: str, checkpoin
 
 def stream_order_totals(spark: SparkSession, source: str, headers: DataFrame, products: DataFrame,
                         out: str, checkpoint: str, glob: str | None = None) -> DataFrame:
-    """Order totals over all lines received so far; resent lines and unknown orders add nothing."""
+    """Order totals over all lines received so far; resent lines and unknown orders add nothing.
+
+    The stream keeps only per-order line counts and gross sums in its state; each
+    micro-batch joins just the (small) product prices. The order headers, a
+    large table, are joined once when the totals are read, which also drops
+    lines of unknown orders and applies each order's discount.
+    """
     lines = table_stream(spark, source, "order_items", glob).dropDuplicates(["order_item_id"])
-    priced = lines.join(rules.product_prices(products), "product_id", "left").withColumn(
+    priced = rules.price_lookup(lines, products).withColumn(
         "line_amount", rules.line_amount(F.col("quantity"), F.col("unit_price")))
-    known = priced.join(headers.select("order_id", "discount"), "order_id")
-    sums = known.groupBy("order_id", "discount").agg(
-        F.count(F.lit(1)).alias("line_count"), F.sum("line_amount").alias("gross"))
+    sums = priced.groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count"), F.sum("line_amount").alias("gross"))
     table = KeyedTable(spark, out, ["order_id"])
     _upsert(sums, table, checkpoint)
-    return rules.net_totals(table.read()).select("order_id", "line_count", "gross", "discount", "total_amount")
+    known = table.read().join(headers.select("order_id", "discount"), "order_id")
+    return rules.net_totals(known).select("order_id", "line_count", "gross", "discount", "total_amount")
 
 
 def stream_current_stock(spark: SparkSession, source: str, out: str, checkpoint: str,
