@@ -21,7 +21,7 @@ from martlake.operators import checks, rules
 from martlake.plans.orders import order_totals_full
 from martlake.schemas import LOADED_SPECS, LOADED_TABLES
 from martlake.sinks import versioned
-from martlake.sinks.catalog import conform_types
+from martlake.sinks.catalog import conform_types, create_database, create_table
 
 # Input table each loaded table comes from.
 SOURCE_OF = {"orders": "order_headers"}
@@ -60,10 +60,14 @@ def conformed_tables(tables: dict[str, DataFrame], as_of: dt.datetime = config.D
     return {n: conform_types(df, LOADED_SPECS[n]) for n, df in out.items()}
 
 
-def load_raw_tables(tables: dict[str, DataFrame], target: str,
-                    as_of: dt.datetime = config.DEFAULT_AS_OF) -> tuple[DataFrame, str | None]:
+def load_raw_tables(tables: dict[str, DataFrame], target: str, as_of: dt.datetime = config.DEFAULT_AS_OF,
+                    database: str | None = None) -> tuple[DataFrame, str | None]:
     """Validates, then publishes all eight tables under ``target`` or none.
 
+    When every row is valid, a new version folder becomes the location of a
+    catalog database (``database``, or one named after the folder); the eight
+    tables are created there with their declared types and NOT NULL rules, the
+    conformed rows are inserted by name, and the marker is written last.
     Returns the report (table_name, rows_read, bad_rows, loaded) and the
     published folder, or None when the load was refused.
     """
@@ -73,8 +77,11 @@ def load_raw_tables(tables: dict[str, DataFrame], target: str,
     published = None
     if ok:
         published = versioned.next_version_path(spark, target)
+        db = database or "raw_" + uuid.uuid4().hex[:12]
+        create_database(spark, db, published)
         for name, df in conformed_tables(tables, as_of).items():
-            df.write.parquet(f"{published}/{name}")
+            create_table(spark, db, LOADED_SPECS[name])
+            df.write.insertInto(f"{db}.{name}")
         versioned.write_marker(spark, published)
     rows = [(r["table_name"], r["rows_read"], r["bad_rows"], ok) for r in report]
     result = spark.createDataFrame(rows, "table_name string, rows_read bigint, bad_rows bigint, loaded boolean")

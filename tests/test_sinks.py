@@ -25,9 +25,12 @@ from tests.rows import raw_set, ts
 def test_clean_load_publishes_all_tables(spark, data_dir, tmp_dir):
     catalog = read_table(spark, os.path.join(data_dir, "sf0.001"), "product_catalog")
     tables = generate.generate_raw_tables(spark, catalog, config.GenerationConfig(seed=3, scale=0.05))
-    report, folder = load_raw_tables(tables, f"{tmp_dir}/raw")
+    db = f"raw_{uuid.uuid4().hex[:8]}"
+    report, folder = load_raw_tables(tables, f"{tmp_dir}/raw", database=db)
     rows = {r["table_name"]: r for r in report.collect()}
     assert set(rows) == set(LOADED_SPECS) and all(r["loaded"] and r["bad_rows"] == 0 for r in rows.values())
+    assert spark.table(f"{db}.order_items").count() == rows["order_items"]["rows_read"]
+    assert spark.table(f"{db}.inventory").columns == LOADED_SPECS["inventory"].column_names
     assert folder and versioned.exists(spark, f"{folder}/{versioned.MARKER}")
     published = read_published(spark, f"{tmp_dir}/raw")
     assert published["orders"].count() == rows["orders"]["rows_read"]
