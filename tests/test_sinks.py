@@ -115,6 +115,9 @@ def test_star_build_reports_rows_and_key_violations(spark, data_dir, tmp_dir):
     assert report["sales_fact"]["key_violations"] == orphans
     assert spark.table(f"{db}.sales_fact").count() == report["sales_fact"]["rows_written"]
     assert "month_id" in spark.table(f"{db}.sales_fact").columns
+    again = {r["table_name"]: r for r in build_star_schema(spark, Star(read_raw(spark, root)), db,
+                                                           f"{tmp_dir}/star").collect()}
+    assert again == report  # a full rebuild replaces the tables instead of adding to them
 
 
 def test_load_job_refuses_the_dirty_test_tables(spark, data_dir):
