@@ -1,10 +1,12 @@
 """A table keyed by some columns, kept current by streaming micro-batches.
 
 Streaming aggregations in update mode emit, for every key touched by a
-micro-batch, the key's complete new value. Each micro-batch's output is
-written to its own ``batches/batch_id=N`` folder, replacing that folder if the
-batch is replayed after a failure, so every batch lands exactly once. Reading
-takes, per key, the row of the highest batch: the latest value.
+micro-batch, the key's complete new value. Each attempt at a micro-batch
+writes its rows to a new folder ``batches/batch_id=N/attempt=<time>-<id>`` and
+then a marker; a batch replayed after a failure simply adds a later attempt,
+and readers take the latest marked attempt of every batch, so each batch
+counts exactly once and nothing is ever deleted. Reading takes, per key, the
+row of the highest batch: the latest value.
 
 So that reads do not scan an ever longer history, every ``compact_every``
 batches the current values are written as a snapshot ``snapshots/v=N`` (N the
@@ -15,6 +17,9 @@ for the storage's retention policy to expire.
 
 from __future__ import annotations
 
+import re
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,31 +44,42 @@ class KeyedTable:
         return f"{self.folder}/snapshots"
 
     def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` target: replaces this batch's folder with its rows."""
-        batch.write.mode("overwrite").parquet(f"{self._batches}/batch_id={batch_id}")
+        """``foreachBatch`` target: writes this attempt's rows, then its marker."""
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._batches}/batch_id={batch_id}/attempt={attempt}"
+        batch.write.mode("errorifexists").parquet(path)
+        versioned.write_marker(self.spark, path)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
-    def _history(self, after: int | None) -> DataFrame | None:
-        if not versioned.exists(self.spark, self._batches):
-            return None
-        history = self.spark.read.parquet(self._batches)
-        return history if after is None else history.filter(F.col("batch_id") > after)
+    def _attempt_paths(self, after: int | None, upto: int | None) -> list[str]:
+        """The latest marked attempt of every batch in (after, upto]."""
+        paths = []
+        for name in versioned.list_children(self.spark, self._batches):
+            m = re.fullmatch(r"batch_id=(\d+)", name)
+            if not m:
+                continue
+            n = int(m.group(1))
+            if (after is not None and n <= after) or (upto is not None and n > upto):
+                continue
+            folder = f"{self._batches}/{name}"
+            marked = sorted(a for a in versioned.list_children(self.spark, folder)
+                            if versioned.exists(self.spark, f"{folder}/{a}/{versioned.MARKER}"))
+            if marked:
+                paths.append(f"{folder}/{marked[-1]}")
+        return paths
 
     def read(self, upto: int | None = None) -> DataFrame:
         """Latest value per key. The max over (batch_id, row) combines map-side."""
-        snap = versioned.latest_version(self.spark, self._snapshots)
-        if upto is not None and snap is not None and snap > upto:
-            snap = max((v for v in versioned.committed_versions(self.spark, self._snapshots) if v <= upto),
-                       default=None)
+        versions = versioned.committed_versions(self.spark, self._snapshots)
+        snap = max((v for v in versions if upto is None or v <= upto), default=None)
         parts = []
         if snap is not None:
             parts.append(self.spark.read.parquet(versioned.version_path(self._snapshots, snap))
                          .withColumn("batch_id", F.lit(snap)))
-        history = self._history(snap)
-        if history is not None:
-            if upto is not None:
-                history = history.filter(F.col("batch_id") <= upto)
+        paths = self._attempt_paths(snap, upto)
+        if paths:
+            history = (self.spark.read.option("basePath", self._batches).parquet(*paths).drop("attempt"))
             parts.append(history)
         if not parts:
             raise FileNotFoundError(f"{self.folder} holds no batches")
@@ -75,7 +91,11 @@ class KeyedTable:
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
     def compact(self, batch_id: int) -> None:
-        """Writes the current values up to ``batch_id`` as a marked snapshot."""
+        """Writes the current values up to ``batch_id`` as a marked snapshot (once)."""
         path = versioned.version_path(self._snapshots, batch_id)
-        self.read(upto=batch_id).write.mode("overwrite").parquet(path)
+        if versioned.exists(self.spark, f"{path}/{versioned.MARKER}"):
+            return
+        if versioned.exists(self.spark, path):
+            return  # an earlier attempt stopped half-way; the next compaction covers these batches
+        self.read(upto=batch_id).write.mode("errorifexists").parquet(path)
         versioned.write_marker(self.spark, path)
