@@ -147,24 +147,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHO
         index = ItemIndex([(r.item_id, r.text) for r in own])
         if not index.items:
             continue
-        shared = spark.sparkContext.broadcast(index)
 
-        def count(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+        def count(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             documents = Counter()
             for part in batches:
                 for text in part["text"]:
-                    documents.update(set(shared.value.hits(shared.value.words(text))[0].tolist()))
+                    documents.update(set(index.hits(index.words(text))[0].tolist()))
             yield pd.DataFrame({"gram": list(documents), "documents": list(documents.values())}, dtype="int64")
 
         # One row for each of the block's n-grams.
         index.keep_rare(dict(docs.select("text").mapInPandas(count, "gram long, documents long")
                              .groupBy("gram").agg(F.sum("documents")).collect()))
-        rare = spark.sparkContext.broadcast(index)
 
-        def match(batches: Iterator[pd.DataFrame], rare=rare) -> Iterator[pd.DataFrame]:
+        def match(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for part in batches:
                 found = [(doc, *m) for doc, text in zip(part["doc_id"], part["text"])
-                         for m in _matches(rare.value, text, threshold)]
+                         for m in _matches(index, text, threshold)]
                 yield pd.DataFrame(found, columns=["doc_id", "item_id", "score", "end_word"])
 
         result = result.union(docs.select("doc_id", "text")

@@ -145,8 +145,9 @@ def mix_to_weights(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
         F.when(F.col("extra") == F.col("docs"), F.lit(2 ** 63 - 1)).otherwise(F.coalesce("_last", F.lit(-1)))
         .alias("_last"))
     taken = (F.col("_passes") + (F.col("_draw") <= F.col("_last")).cast("long")) * F.col("size")
+    added = ["size", "source_size", "target", "taken"]
     return rows.join(chosen, ["_source", "size"]).withColumn("taken", taken) \
-        .drop("_source", "_draw", "_last", "_passes")
+        .select(*[c for c in docs.columns if c not in added], *added)
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

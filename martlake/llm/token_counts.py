@@ -84,11 +84,11 @@ def count_tokens(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
 
     The automaton is sent to every task; its size is the vocabulary's.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(LongestMatch(vocabulary))
+    match = LongestMatch(vocabulary).count
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        match, seen = shared.value.count, {}
+        seen = {}
         for texts in batches:
             counts = []
             for text in texts:
