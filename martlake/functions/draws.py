@@ -37,11 +37,6 @@ def draw_int(h: Column, lo, hi) -> Column:
     return (lo_c + F.pmod(h, hi_c - lo_c + F.lit(1))).cast("long")
 
 
-def draw_unit(h: Column) -> Column:
-    """Double in [0, 1)."""
-    return h.cast("double") / F.lit(float(HASH_SPACE))
-
-
 def draw_bool(h: Column, p: float) -> Column:
     """True with probability p."""
     return h < F.lit(int(p * HASH_SPACE))
@@ -54,10 +49,9 @@ def draw_choice(h: Column, values: Sequence[str]) -> Column:
 
 
 def draw_money(h: Column, lo, hi) -> Column:
-    """Amount in whole cents within [lo, hi] as DECIMAL(10,2); bounds may be columns."""
-    lo_c = F.round(F.lit(lo) if not isinstance(lo, Column) else lo, 2)
-    hi_c = F.round(F.lit(hi) if not isinstance(hi, Column) else hi, 2)
-    cents = draw_int(h, F.ceil(lo_c * 100), F.floor(hi_c * 100))
+    """Amount in whole cents within [lo, hi] as DECIMAL(10,2); bounds may be columns, also with fractions of a cent."""
+    cents_of = lambda x: (F.lit(x) if not isinstance(x, Column) else x).cast("decimal(20,6)") * 100
+    cents = draw_int(h, F.ceil(cents_of(lo)).cast("long"), F.floor(cents_of(hi)).cast("long"))
     return (cents.cast("decimal(12,0)") / F.lit(100)).cast("decimal(10,2)")
 
 

@@ -20,11 +20,6 @@ def month_id_of(key: Column | str) -> Column:
     return F.floor(key / 100).cast("int")
 
 
-def key_to_date(key: Column | str) -> Column:
-    key = F.col(key) if isinstance(key, str) else key
-    return F.to_date(key.cast("string"), "yyyyMMdd")
-
-
 def ntz_literal(value: dt.datetime) -> Column:
     """A wall-clock timestamp literal without time zone.
 
@@ -40,6 +35,7 @@ def ntz_literal(value: dt.datetime) -> Column:
 # the calendar fields alone, so every session computes the same values.
 
 _EPOCH_DAY = dt.date(1970, 1, 1)
+DAY_MICROS = 86_400_000_000.0
 
 
 def _c(c: Column | str) -> Column:
@@ -58,13 +54,19 @@ def _fraction(c: Column) -> Column:
     return F.extract(F.lit("SECOND"), c)
 
 
-def from_epoch_seconds(seconds: Column) -> Column:
-    """The wall-clock timestamp ``seconds`` after 1970-01-01 00:00."""
-    days = F.floor(seconds / 86400)
-    rest = seconds - days * 86400
-    day = F.date_add(F.lit(_EPOCH_DAY), days.cast("int"))
-    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.floor(rest / 3600).cast("int"),
-                                F.floor(rest % 3600 / 60).cast("int"), (rest % 60).cast("decimal(8,6)"))
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp."""
+    c = _c(c)
+    return epoch_seconds(c) * 1_000_000 + ((_fraction(c) - F.second(c)) * 1_000_000).cast("long")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The wall-clock timestamp ``micros`` microseconds after 1970-01-01 00:00."""
+    minutes = F.floor(micros / 60_000_000)
+    day = F.date_add(F.lit(_EPOCH_DAY), F.floor(minutes / 1440).cast("int"))
+    minute = F.pmod(minutes, F.lit(1440)).cast("int")
+    second = (F.pmod(micros, F.lit(60_000_000)).cast("decimal(10,0)") / 1_000_000).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.floor(minute / 60).cast("int"), minute % 60, second)
 
 
 def add_seconds(c: Column | str, seconds: Column) -> Column:

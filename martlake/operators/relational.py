@@ -26,25 +26,16 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-# Inputs with at most this many rows are numbered in one window.
-SMALL_ROWS = 100_000
-
-
 def dense_ids(df: DataFrame, order_by: Sequence[Column | str], name: str = "row_number",
-              start: int = 1, partitions: int | None = None, known_rows: int | None = None) -> DataFrame:
+              start: int = 1, partitions: int | None = None) -> DataFrame:
     """Adds ``name`` = start, start+1, ... in the order of ``order_by``, without gaps.
 
     ``order_by`` must order the rows totally (include a unique key as the last
     column) for the ids to be reproducible. The ranged and numbered rows are
     written to the shared folder before the offsets are added, so a lost
-    executor cannot renumber them. When the caller has counted the input
-    (``known_rows``) and it is at most ``SMALL_ROWS``, one window numbers it.
+    executor cannot renumber them.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    if known_rows is not None and known_rows <= SMALL_ROWS:
-        # A counted, bounded input: one window over a total order is deterministic.
-        w = Window.orderBy(*cols)
-        return df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
     n = _partitions(df, partitions)
     tagged = materialize(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
                          .withColumn("_part", F.spark_partition_id())
@@ -72,7 +63,7 @@ def number_parents(parent: DataFrame, key: str, ordinal: str = "_ordinal") -> tu
     """Distinct non-NULL parent keys numbered 1..P in key order, and P."""
     keys = parent.select(key).filter(F.col(key).isNotNull()).distinct()
     n = keys.count()
-    return dense_ids(keys, [key], ordinal, known_rows=n), n
+    return dense_ids(keys, [key], ordinal), n
 
 
 def sample_parent(child: DataFrame, parents: DataFrame, parent_key: str, n_parents: int,

@@ -14,9 +14,8 @@ from martlake.functions.keys import date_key
 from martlake.plans.reports import count_where, restrict_keys
 from martlake.plans.star import CURRENT_STOCK_SQL, DIM_PRODUCTS_SQL, DIM_STORES_SQL, SALES_FACT_SQL
 
-# The smaller side of the store x product grid is attached to every row of the
-# larger as one array; it may hold at most this many keys.
-MAX_GRID_SIDE = 100_000
+# Keys of one side of the store x product grid that meet in one group.
+GRID_BLOCK = 1_000
 
 
 def _status_counts():
@@ -56,26 +55,32 @@ def reorder_alerts(stock: DataFrame, dim_stores: DataFrame, dim_products: DataFr
 def store_product_grid(stores: DataFrame, products: DataFrame) -> DataFrame:
     """Every distinct store_id with every distinct product_id.
 
-    The grid is inherently |stores| × |products| rows. The smaller key set is
-    gathered into one array by a scalar subquery (its size is checked first,
-    since the value is shipped to every task like a broadcast) and exploded
-    next to each row of the larger set, so the work is proportional to the
-    output and no join is planned at all.
+    The grid is inherently |stores| × |products| rows. Both key sets are cut into
+    blocks, each key is repeated once per block of the other side, and the sides
+    are joined on the pair of blocks. So no task holds a whole side, and a group
+    makes about ``GRID_BLOCK``² rows.
     """
     s = stores.select("store_id").filter(F.col("store_id").isNotNull()).distinct()
     p = products.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
-    n_s, n_p = s.count(), p.count()
-    small, large, small_col = (s, p, "store_id") if n_s <= n_p else (p, s, "product_id")
-    if min(n_s, n_p) > MAX_GRID_SIDE:
-        raise ValueError(f"grid side of {min(n_s, n_p)} keys exceeds {MAX_GRID_SIDE}")
-    members = small.agg(F.collect_list(small_col)).scalar()
-    return large.withColumn(small_col, F.explode(members)).select("store_id", "product_id")
+    s_blocks, p_blocks = (side.count() // GRID_BLOCK + 1 for side in (s, p))
+    own = lambda key, blocks: F.pmod(F.xxhash64(key), F.lit(blocks))
+    each = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    s = s.withColumn("_s", own("store_id", s_blocks)).withColumn("_p", each(p_blocks))
+    p = p.withColumn("_p", own("product_id", p_blocks)).withColumn("_s", each(s_blocks))
+    return s.join(p, ["_s", "_p"]).select("store_id", "product_id")
 
 
 def inventory_coverage_gaps(stores: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Store-product pairs of known stores and products with no stock row at all."""
-    present = inventory.select("store_id", "product_id")
-    return store_product_grid(stores, products).join(present, ["store_id", "product_id"], "left_anti")
+    """Store-product pairs of known stores and products with no stock row at all.
+
+    Stores that stock every known product have no gap and are left out before pairs are formed.
+    """
+    known = products.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
+    present = inventory.select("store_id", "product_id").distinct()
+    complete = present.join(known, "product_id", "left_semi").groupBy("store_id") \
+        .agg(F.count(F.lit(1)).alias("stocked")).filter(F.col("stocked") == known.count())
+    open_stores = stores.select("store_id").join(complete, "store_id", "left_anti")
+    return store_product_grid(open_stores, known).join(present, ["store_id", "product_id"], "left_anti")
 
 
 def sell_through_by_store_product(sales: DataFrame, stock: DataFrame) -> DataFrame:

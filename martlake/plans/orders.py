@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlake.functions.keys import date_key, epoch_seconds, from_epoch_seconds
+from martlake.functions.keys import DAY_MICROS, date_key, epoch_micros, from_epoch_micros
 from martlake.operators import rules
 from martlake.plans.star import DIM_CUSTOMERS_SQL, DISTINCT_LINES_SQL, _money_sql
 
@@ -58,7 +58,7 @@ def customer_order_gaps(headers: DataFrame) -> DataFrame:
     between the days of a customer, which is at most one row per active day.
     """
     dated = headers.filter(F.col("order_date").isNotNull()).select(
-        "customer_id", F.to_date("order_date").alias("_day"), epoch_seconds("order_date").alias("_t"))
+        "customer_id", F.to_date("order_date").alias("_day"), epoch_micros("order_date").alias("_t"))
     w_day = Window.partitionBy("customer_id", "_day").orderBy("_t")
     in_day = dated.withColumn("_gap", F.col("_t") - F.lag("_t").over(w_day))
     per_day = in_day.groupBy("customer_id", "_day").agg(
@@ -72,10 +72,10 @@ def customer_order_gaps(headers: DataFrame) -> DataFrame:
     repeat = agg.filter(F.col("orders") >= 2)
     return repeat.select(
         "customer_id", F.col("orders").cast("long").alias("orders"),
-        from_epoch_seconds(F.col("_first")).alias("first_order"),
-        from_epoch_seconds(F.col("_last")).alias("last_order"),
-        ((F.col("_last") - F.col("_first")) / (F.col("orders") - 1) / 86400.0).alias("mean_gap_days"),
-        (F.col("_max_gap") / 86400.0).alias("max_gap_days"))
+        from_epoch_micros(F.col("_first")).alias("first_order"),
+        from_epoch_micros(F.col("_last")).alias("last_order"),
+        ((F.col("_last") - F.col("_first")) / (F.col("orders") - 1) / DAY_MICROS).alias("mean_gap_days"),
+        (F.col("_max_gap") / DAY_MICROS).alias("max_gap_days"))
 
 
 def orders_before_registration(headers: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -105,15 +105,15 @@ def repeat_purchase_rate(headers: DataFrame, windows: tuple[int, ...] = (30, 60,
     customer's orders in one task.
     """
     dated = headers.filter(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()).select(
-        "customer_id", epoch_seconds("order_date").alias("_t"))
+        "customer_id", epoch_micros("order_date").alias("_t"))
     firsts = dated.groupBy("customer_id").agg(F.min("_t").alias("_first"))
     per_customer = dated.join(firsts, "customer_id").groupBy("customer_id").agg(
         F.first("_first").alias("_first"),
         F.count_if(F.col("_t") == F.col("_first")).alias("_at_first"),
         F.min(F.when(F.col("_t") > F.col("_first"), F.col("_t"))).alias("_next"))
     second = F.when(F.col("_at_first") >= 2, F.col("_first")).otherwise(F.col("_next"))
-    gap_days = (second - F.col("_first")) / 86400.0
-    first_ts = from_epoch_seconds(F.col("_first"))
+    gap_days = (second - F.col("_first")) / DAY_MICROS
+    first_ts = from_epoch_micros(F.col("_first"))
     cohorts = per_customer.select(F.year(first_ts).alias("cohort_year"), F.month(first_ts).alias("cohort_month"),
                                   gap_days.alias("_gap"))
     agg = cohorts.groupBy("cohort_year", "cohort_month").agg(
@@ -132,12 +132,6 @@ def basket_size_distribution(totals: DataFrame) -> DataFrame:
         "channel", "line_count", "orders", "share", "avg_total")
 
 
-def web_orders_by_day(headers: DataFrame) -> DataFrame:
-    """Distinct (customer_id, date_id) of dated orders, any channel."""
-    return (headers.filter(F.col("order_date").isNotNull())
-            .select("customer_id", date_key("order_date").alias("date_id")).distinct())
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
 # ---------------------------------------------------------------------------

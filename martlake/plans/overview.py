@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake import config
-from martlake.functions.keys import epoch_seconds, ntz_literal
+from martlake.functions.keys import DAY_MICROS, epoch_micros, ntz_literal
 from martlake.plans.reports import count_where, revenue_sum
 from martlake.plans.star import (CURRENT_STOCK_SQL, DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, SALES_FACT_SQL,
                                  SHIPMENTS_FACT_SQL, WEB_ACTIVITY_FACT_SQL)
@@ -76,7 +76,7 @@ def customer_lifetime_value(dim_customers: DataFrame, totals: DataFrame,
     joined = dim_customers.select("customer_id").join(per_customer, "customer_id", "left")
     orders = F.coalesce(F.col("orders"), F.lit(0)).cast("long")
     revenue = F.coalesce(F.col("net_revenue"), F.lit(0)).cast("decimal(18,2)")
-    since = (epoch_seconds(ntz_literal(as_of)) - epoch_seconds("last_order")) / 86400.0
+    since = (epoch_micros(ntz_literal(as_of)) - epoch_micros("last_order")) / DAY_MICROS
     return joined.select(
         "customer_id", orders.alias("orders"), revenue.alias("net_revenue"),
         F.when(orders > 0, (revenue / orders).cast("decimal(18,2)")).alias("avg_order_value"),

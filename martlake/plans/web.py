@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake import config
-from martlake.functions.keys import date_key, epoch_seconds
+from martlake.functions.keys import date_key, epoch_micros
 from martlake.plans.reports import count_where, restrict_keys
 from martlake.plans.star import WEB_ACTIVITY_FACT_SQL
 
@@ -53,7 +53,7 @@ def session_summary(web_logs: DataFrame) -> DataFrame:
 
 def duration_minutes(first: str, last: str) -> F.Column:
     """Whole minutes from first to last, rounded down."""
-    return F.floor((epoch_seconds(last) - epoch_seconds(first)) / 60).cast("long")
+    return F.floor((epoch_micros(last) - epoch_micros(first)) / 60_000_000).cast("long")
 
 
 def web_action_funnel(web: DataFrame) -> DataFrame:

@@ -89,10 +89,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/martlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    shared_dir(spark)
-
-
 def materialize(df, purpose: str = "stage"):
     """Writes ``df`` as a Parquet table in a new folder of the shared folder and
     returns it read back: a lineage cut that survives lost executors and costs

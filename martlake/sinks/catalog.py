@@ -34,6 +34,16 @@ def create_table(spark: SparkSession, database: str, spec: TableSpec, if_not_exi
     spark.sql(f"CREATE TABLE{guard} `{database}`.`{spec.name}` ({_ddl(spec)}) USING parquet{parts}")
 
 
+def point_table(spark: SparkSession, database: str, spec: TableSpec, location: str) -> None:
+    """Makes a catalog table show the Parquet files in ``location``; files it showed before stay where they are."""
+    name = f"`{database}`.`{spec.name}`"
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} ({_ddl(spec)}) USING parquet LOCATION '{location}'")
+
+
 def create_raw_schema(spark: SparkSession, database: str, location: str | None = None) -> list[str]:
     """Creates the eight empty raw tables, parents first; fails if one exists."""
     create_database(spark, database, location)

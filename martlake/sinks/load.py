@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake import config
-from martlake.functions.money import money_or_null, to_money
+from martlake.functions.money import fits_money, to_money
 from martlake.operators import checks, rules
 from martlake.plans.orders import order_totals_full
 from martlake.schemas import LOADED_SPECS, LOADED_TABLES
 from martlake.sinks import versioned
-from martlake.sinks.catalog import conform_types, create_database, create_table
+from martlake.sinks.catalog import conform_types, create_database, point_table
 
 # Input table each loaded table comes from.
 SOURCE_OF = {"orders": "order_headers"}
@@ -45,7 +45,9 @@ def bad_row_report(tables: dict[str, DataFrame]) -> DataFrame:
 def conformed_tables(tables: dict[str, DataFrame], as_of: dt.datetime = config.DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The eight raw tables in their loaded shape, derived columns filled in."""
     totals = order_totals_full(tables["order_headers"], tables["order_items"], tables["products"])
-    orders = totals.withColumn("total_amount", money_or_null("total_amount"))
+    total = F.col("total_amount")
+    orders = totals.withColumn("total_amount", F.when(total.isNull() | fits_money("total_amount"), total).otherwise(
+        F.raise_error(F.concat(F.lit("order total does not fit its type: "), total.cast("string")))))
     lines = rules.order_line_amounts(tables["order_items"], tables["products"])
     out = {
         "customers": tables["customers"],
@@ -64,10 +66,11 @@ def load_raw_tables(tables: dict[str, DataFrame], target: str, as_of: dt.datetim
                     database: str | None = None) -> tuple[DataFrame, str | None]:
     """Validates, then publishes all eight tables under ``target`` or none.
 
-    When every row is valid, a new version folder becomes the location of a
-    catalog database (``database``, or one named after the folder); the eight
-    tables are created there with their declared types and NOT NULL rules, the
-    conformed rows are inserted by name, and the marker is written last.
+    When every row is valid, the conformed tables are written into a new version
+    folder, whose marker is written last. Only then do the tables of the catalog
+    database (``database``, or a new one) point to that version, so a load that
+    stops half-way leaves them on the version before. An order total that does
+    not fit its type fails the load.
     Returns the report (table_name, rows_read, bad_rows, loaded) and the
     published folder, or None when the load was refused.
     """
@@ -77,12 +80,13 @@ def load_raw_tables(tables: dict[str, DataFrame], target: str, as_of: dt.datetim
     published = None
     if ok:
         published = versioned.next_version_path(spark, target)
-        db = database or "raw_" + uuid.uuid4().hex[:12]
-        create_database(spark, db, published)
         for name, df in conformed_tables(tables, as_of).items():
-            create_table(spark, db, LOADED_SPECS[name])
-            df.write.insertInto(f"{db}.{name}")
+            df.write.parquet(f"{published}/{name}")
         versioned.write_marker(spark, published)
+        db = database or "raw_" + uuid.uuid4().hex[:12]
+        create_database(spark, db)
+        for name in LOADED_TABLES:
+            point_table(spark, db, LOADED_SPECS[name], f"{published}/{name}")
     rows = [(r["table_name"], r["rows_read"], r["bad_rows"], ok) for r in report]
     result = spark.createDataFrame(rows, "table_name string, rows_read bigint, bad_rows bigint, loaded boolean")
     return result, published
@@ -95,7 +99,3 @@ def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame] | N
         return None
     folder = versioned.version_path(target, v)
     return {n: spark.read.schema(LOADED_SPECS[n].schema).parquet(f"{folder}/{n}") for n in LOADED_TABLES}
-
-
-def new_target(base: str) -> str:
-    return f"{base.rstrip('/')}/raw-{uuid.uuid4().hex[:8]}"

@@ -27,6 +27,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def write_marker(spark: SparkSession, folder: str, name: str = MARKER) -> None:
     fs, _, jvm = _fs(spark, folder)
     out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}"), True)

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake import config
@@ -76,14 +77,16 @@ def gen_products(spark: SparkSession, catalog: DataFrame, n: int, seed: int) ->
     The flattened catalog is broadcast after its size is checked: drawing n
     products from a handful of categories must not shuffle by category.
     """
-    items = flatten_catalog(catalog).filter(F.col("base_price").isNotNull())
+    in_category = Window.partitionBy("category_index")  # a category's items come from one row of the catalog
+    items = flatten_catalog(catalog).filter(F.col("base_price").isNotNull()) \
+        .withColumn("item_index", F.row_number().over(in_category.orderBy("item_index"))) \
+        .withColumn("category_size", F.count(F.lit(1)).over(in_category).cast("int"))
     n_items = items.count()
     categories = items.select("category_index", "category_size").distinct()
     n_categories = categories.count()
     if n_categories == 0:
         raise ValueError("the product catalog has no priced items")
-    cat_ord = dense_ids(categories.select("category_index"), ["category_index"], "_cat_ord",
-                        known_rows=n_categories)
+    cat_ord = dense_ids(categories.select("category_index"), ["category_index"], "_cat_ord")
     cats = cat_ord.join(categories, "category_index")
     pid = F.col("product_id")
     drawn = id_range(spark, n, "product_id").withColumn(
@@ -98,8 +101,7 @@ def gen_products(spark: SparkSession, catalog: DataFrame, n: int, seed: int) ->
 
 def price_jitter(df: DataFrame, base_col: str, key: str, seed: int, out: str = "price") -> DataFrame:
     """A price in whole cents within [0.8, 1.2] × the base price, drawn per ``key``."""
-    lo = F.col(base_col) * F.lit(config.PRICE_JITTER[0])
-    hi = F.col(base_col) * F.lit(config.PRICE_JITTER[1])
+    lo, hi = (F.col(base_col).cast("decimal(12,2)") * F.lit(Decimal(str(x))) for x in config.PRICE_JITTER)
     return df.withColumn(out, draw_money(_h(seed, "products.price", F.col(key)), lo, hi))
 
 
@@ -116,7 +118,7 @@ def _sellable_products(products: DataFrame) -> tuple[DataFrame, int]:
         "product_id", F.round(F.col("price"), 2).cast("decimal(10,2)").alias("unit_price"))
     priced = priced.groupBy("product_id").agg(F.min("unit_price").alias("unit_price"))
     n = priced.count()
-    return dense_ids(priced, ["product_id"], "_ordinal", known_rows=n), n
+    return dense_ids(priced, ["product_id"], "_ordinal"), n
 
 
 def _draw_lines(order_ids: DataFrame, products: DataFrame, seed: int) -> DataFrame:

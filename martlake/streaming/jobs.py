@@ -21,15 +21,15 @@ from martlake.functions.keys import date_key, hour_start
 from martlake.operators import rules
 from martlake.plans.web import duration_minutes
 from martlake.streaming.keyed_table import KeyedTable
-from martlake.streaming.sources import run_until_caught_up, table_stream
+from martlake.streaming.sources import BATCH_BYTES, run_until_caught_up, table_stream
 
 WEB_FACT_COLUMNS = ["web_activity_id", "date_id", "customer_id", "product_id", "action", "session_id"]
 
 
 def stream_web_activity(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        glob: str | None = None) -> DataFrame:
+                        glob: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Appends each new web event to ``web_activity_fact`` once, however often it is resent."""
-    events = table_stream(spark, source, "web_logs", glob)
+    events = table_stream(spark, source, "web_logs", glob, batch_bytes)
     fact = events.dropDuplicates(["web_log_id"]).select(
         F.col("web_log_id").alias("web_activity_id"), date_key("view_date").alias("date_id"),
         "customer_id", "product_id", "action", "session_id")
@@ -46,9 +46,9 @@ def _upsert(events_agg: DataFrame, table: KeyedTable, checkpoint: str) -> None:
 
 
 def stream_hourly_product_actions(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                  glob: str | None = None) -> DataFrame:
+                                  glob: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Per (product, hour, action): distinct events and customers, late events included."""
-    dated = (table_stream(spark, source, "web_logs", glob).filter(F.col("view_date").isNotNull())
+    dated = (table_stream(spark, source, "web_logs", glob, batch_bytes).filter(F.col("view_date").isNotNull())
              .withColumn("hour_start", hour_start("view_date")))
     keys = ["product_id", "hour_start", "action"]
     events = dated.dropDuplicates(["web_log_id"]).select(*keys, F.lit(1).alias("_e"), F.lit(0).alias("_c"))
@@ -62,9 +62,9 @@ def stream_hourly_product_actions(spark: SparkSession, source: str, out: str, ch
 
 
 def stream_session_summary(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           glob: str | None = None) -> DataFrame:
+                           glob: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The per-session web summary, kept current as events arrive (days late included)."""
-    events = table_stream(spark, source, "web_logs", glob).filter(F.col("session_id").isNotNull())
+    events = table_stream(spark, source, "web_logs", glob, batch_bytes).filter(F.col("session_id").isNotNull())
     null_long = F.lit(None).cast("long")
     by_id = events.dropDuplicates(["web_log_id"]).select(
         "session_id", F.lit("e").alias("_k"), F.col("customer_id").alias("_cust"), null_long.alias("_prod"),
@@ -91,7 +91,7 @@ def stream_session_summary(spark: SparkSession, source: str, out: str, checkpoin
 
 
 def stream_order_totals(spark: SparkSession, source: str, headers: DataFrame, products: DataFrame,
-                        out: str, checkpoint: str, glob: str | None = None) -> DataFrame:
+                        out: str, checkpoint: str, glob: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Order totals over all lines received so far; resent lines and unknown orders add nothing.
 
     The stream keeps only per-order line counts and gross sums in its state; each
@@ -99,7 +99,7 @@ def stream_order_totals(spark: SparkSession, source: str, headers: DataFrame, pr
     large table, are joined once when the totals are read, which also drops
     lines of unknown orders and applies each order's discount.
     """
-    lines = table_stream(spark, source, "order_items", glob).dropDuplicates(["order_item_id"])
+    lines = table_stream(spark, source, "order_items", glob, batch_bytes).dropDuplicates(["order_item_id"])
     priced = rules.price_lookup(lines, products).withColumn(
         "line_amount", rules.line_amount(F.col("quantity"), F.col("unit_price")))
     sums = priced.groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count"), F.sum("line_amount").alias("gross"))
@@ -110,9 +110,9 @@ def stream_order_totals(spark: SparkSession, source: str, headers: DataFrame, pr
 
 
 def stream_current_stock(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         glob: str | None = None) -> DataFrame:
+                         glob: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The newest snapshot per (store, product), merged batch by batch; older arrivals lose."""
-    snapshots = table_stream(spark, source, "inventory", glob)
+    snapshots = table_stream(spark, source, "inventory", glob, batch_bytes)
     latest = snapshots.groupBy("store_id", "product_id").agg(
         F.max(F.struct("last_updated", "inventory_id", "quantity_on_hand", "reorder_level")).alias("s"))
     flat = latest.select("store_id", "product_id", "s.inventory_id", "s.quantity_on_hand", "s.reorder_level",

@@ -126,3 +126,33 @@ def test_load_job_refuses_the_dirty_test_tables(spark, data_dir):
     assert sum(r["bad_rows"] for r in report) > 0
     assert all(r["rows_read"] > 0 for r in report)
     _ = ts
+
+
+def test_a_database_follows_the_latest_load(spark, tmp_dir):
+    db = f"raw_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_dir}/elsewhere'")
+    for customers in (2, 1):
+        tables = raw_set(spark)
+        if customers == 1:
+            tables = {n: df.limit(0) for n, df in tables.items()} | {"customers": tables["customers"].limit(1)}
+        report, folder = load_raw_tables(tables, f"{tmp_dir}/raw", database=db)
+        assert folder and all(r["loaded"] for r in report.collect())
+        assert spark.table(f"{db}.customers").count() == customers
+        assert read_published(spark, f"{tmp_dir}/raw")["customers"].count() == customers
+
+
+def test_an_order_total_that_does_not_fit_publishes_nothing(spark, tmp_dir):
+    tables = raw_set(spark)
+    order, product = tables["order_items"].first()["order_id"], tables["order_items"].first()["product_id"]
+    tables["products"] = tables["products"].withColumn(
+        "price", F.when(F.col("product_id") == product, F.lit(99_999_999.0)).otherwise(F.col("price")))
+    tables["order_items"] = tables["order_items"].withColumn(
+        "quantity", F.when(F.col("order_id") == order, F.lit(5)).otherwise(F.col("quantity")).cast("int"))
+    try:
+        _, folder = load_raw_tables(tables, f"{tmp_dir}/raw")
+    except Exception:
+        folder = None
+    assert folder is None
+    assert read_published(spark, f"{tmp_dir}/raw") is None
+    _, folder = load_raw_tables(raw_set(spark), f"{tmp_dir}/raw")  # the stopped load's folder is left alone
+    assert folder and read_published(spark, f"{tmp_dir}/raw")["customers"].count() == 2
