@@ -96,7 +96,7 @@ def learn_weights(bins: pd.DataFrame, vocabulary: int) -> np.ndarray:
     for _ in range(EM_ROUNDS):
         claims = weights[bucket] * parts
         claims *= (n / claims.sum(1))[:, None]
-        sums = np.stack([np.bincount(bucket, claims[:, k], 64) for k in range(3)], 1)
+        sums = np.stack([np.bincount(bucket, claims[:, k], 64) for k in range(3)], 1).astype(float)
         sums += [0.0, 0.5, 0.5]  # no weight of a general share becomes 0
         weights = sums / sums.sum(1, keepdims=True)
     return weights

@@ -41,9 +41,10 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float,
 
 
 def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come nearest to ``budget``.
+    """How many documents of each length to take for ``budget`` words.
 
-    ``lengths`` are distinct and positive, and the budget is at most all words.
+    Every length gives the same share of its documents, rounded down. Those that fill the rest are chosen to come
+    nearest to it. ``lengths`` are distinct and positive, and the budget is at most all words.
     """
     total = int((lengths * counts).sum())
     take = np.minimum(counts, np.floor(counts * (budget / total))).astype(np.int64) if total else counts * 0

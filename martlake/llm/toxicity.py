@@ -108,7 +108,7 @@ def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
                 starts = {w[:n] for w in words if w.isalpha() for n in STARTS if len(w) >= n}
                 texts.update(starts)
                 toxic.update(starts if label else ())
-            yield pd.DataFrame({"start": list(texts), "texts": list(texts.values()), "toxic": [toxic[s] for s in texts]})
+            yield pd.DataFrame({"start": pd.Series(list(texts), dtype="object"), "texts": list(texts.values()), "toxic": [toxic[s] for s in texts]})
 
     share = labelled.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.5
     found = labelled.mapInPandas(count, "start string, texts long, toxic long").groupBy("start") \
