@@ -240,7 +240,7 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def web_action_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Viewers, carters and purchasers per product with conversion."""
-    return web_reports.web_action_funnel(star_of(spark, root).web_activity_fact)
+    return web_reports.web_action_funnel(read_raw(spark, root).web_logs)
 
 
 def cart_abandonment_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +269,7 @@ def dense_row_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_sessions_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct sessions per product."""
-    return approx.approx_distinct_sessions_by_product(star_of(spark, root).web_activity_fact)
+    return approx.approx_distinct_sessions_by_product(read_raw(spark, root).web_logs)
 
 
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:

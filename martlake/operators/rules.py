@@ -145,13 +145,14 @@ def shipment_status(ship: Column, arrive: Column, as_of: dt.datetime) -> Column:
 
 
 def shipment_tracking(shipments: DataFrame, headers: DataFrame,
-                      as_of: dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+                      as_of: dt.datetime = config.DEFAULT_AS_OF, carry: tuple[str, ...] = ()) -> DataFrame:
     """The loaded shipments table from shipment plans and their orders' times.
 
     Status is derived from full timestamps first; dates are truncated last.
-    Delivery date and days are kept only for delivered shipments.
+    Delivery date and days are kept only for delivered shipments. ``carry``
+    names further columns of the order to add.
     """
-    orders = headers.select("order_id", "order_date")
+    orders = headers.select("order_id", "order_date", *carry)
     plans = shipment_schedule(shipments.join(orders, "order_id", "left"))
     ship, arrive = F.col("ship"), F.col("arrive")
     status = shipment_status(ship, arrive, as_of)
@@ -161,4 +162,4 @@ def shipment_tracking(shipments: DataFrame, headers: DataFrame,
         F.to_date(ship).alias("shipment_date"),
         F.when(delivered, F.to_date(arrive)).alias("delivery_date"),
         status.alias("status"),
-        F.when(delivered, F.col("transit_days")).cast("int").alias("delivery_time_days"))
+        F.when(delivered, F.col("transit_days")).cast("int").alias("delivery_time_days"), *carry)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct_sessions_by_product(web: DataFrame, max_error: float = 0.10) -> DataFrame:
-    """Estimated distinct sessions per product, within ``max_error`` relative."""
+    """Estimated distinct sessions per product, within ``max_error`` relative; resent copies of an event change nothing."""
     rsd = max_error / 5
     return (web.filter(F.col("session_id").isNotNull()).groupBy("product_id")
             .agg(F.approx_count_distinct("session_id", rsd).cast("long").alias("sessions_estimate")))

@@ -126,9 +126,7 @@ def inventory_fact(inventory: DataFrame) -> DataFrame:
 def shipments_fact(shipments: DataFrame, headers: DataFrame,
                    as_of: dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """One row per shipment with its order's customer and ship/delivery date keys."""
-    tracked = rules.shipment_tracking(shipments, headers, as_of)
-    customers = headers.select("order_id", "customer_id")
-    return tracked.join(customers, "order_id", "left").select(
+    return rules.shipment_tracking(shipments, headers, as_of, carry=("customer_id",)).select(
         "shipment_id", "order_id", "customer_id",
         date_key("shipment_date").alias("shipment_date_id"),
         date_key("delivery_date").alias("delivery_date_id"),

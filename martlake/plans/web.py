@@ -60,7 +60,8 @@ def web_action_funnel(web: DataFrame) -> DataFrame:
     """Distinct viewers, carters and purchasers per product, and view-to-purchase conversion.
 
     (product, action, customer) triples are made distinct once, then counted,
-    instead of three separate distinct aggregates.
+    instead of three separate distinct aggregates. Resent copies of an event
+    change nothing, so ``web`` may be the raw events.
     """
     a = F.col("action")
     funnel = a.isin(*_FUNNEL)
@@ -75,8 +76,11 @@ def web_action_funnel(web: DataFrame) -> DataFrame:
 
 
 def cart_abandonment_by_month(web_logs: DataFrame) -> DataFrame:
-    """Per month of the session's first event: sessions, cart sessions and abandoned carts."""
-    events = web_logs.dropDuplicates(["web_log_id"]).filter(F.col("session_id").isNotNull())
+    """Per month of the session's first event: sessions, cart sessions and abandoned carts.
+
+    Resent copies of an event change none of these, so they are not removed.
+    """
+    events = web_logs.filter(F.col("session_id").isNotNull())
     sessions = events.groupBy("session_id").agg(
         F.min("view_date").alias("first_event"),
         F.max((F.col("action") == "add_to_cart").cast("int")).alias("_cart"),

@@ -35,3 +35,13 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_filters_reach_the_scan(spark, data_dir):
     plan = _plan(jobs.sales_fact(spark, os.path.join(data_dir, "sf0.001")))
     assert "PushedFilters: [IsNotNull(order_date)" in plan
+
+
+def test_shipments_read_order_headers_once(spark, data_dir):
+    plan = _plan(jobs.shipments_fact(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("order_headers.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["web_action_funnel", "cart_abandonment_by_month", "approx_distinct_sessions_by_product"])
+def test_reports_that_copies_cannot_change_do_not_remove_them(spark, data_dir, name):
+    assert "web_log_id" not in _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
