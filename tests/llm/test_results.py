@@ -82,6 +82,20 @@ def test_similar_lines_keep_the_first(spark):
     assert kept == {0: texts[0], 1: f"{own[1]}\n", 2: own[2]}
 
 
+def test_line_sketches_rule_out_only_unlike_sets(spark):
+    rng, rows = random.Random(12), []
+    for i in range(600):
+        own = rng.sample(range(2 ** 31), rng.choice([1, 5, 9, 45, 90, 900]))
+        cut = len(own) * rng.choice([0, 5, 10, 11, 20, 50, 100]) // 100
+        rows.append((own, own[cut:] + rng.sample(range(2 ** 31), rng.choice([0, cut]))))
+    sets = spark.createDataFrame(rows + [([], [])], "a_set array<int>, b_set array<int>") \
+        .withColumn("a_sketch", line_dedup._sketch("a_set")).withColumn("b_sketch", line_dedup._sketch("b_set"))
+    found = sets.select("a_set", "b_set", line_dedup._may_be_alike("a", "b", 0.8).alias("may")).collect()
+    alike = [len({*r.a_set} & {*r.b_set}) >= 0.8 * len({*r.a_set} | {*r.b_set}) for r in found]
+    assert all(r.may for r, same in zip(found, alike) if same)
+    assert sum(not r.may for r in found) > 0.5 * alike.count(False) > 0
+
+
 def test_passages(spark):
     rng = random.Random(5)
     shared, edited = _text(rng, 60), _text(rng, 90)
