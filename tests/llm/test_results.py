@@ -107,6 +107,25 @@ def test_passages(spark):
     assert found[3, 2][1:3] == (70, 159)
 
 
+def test_passages_within_edited_copies(spark):
+    rng = random.Random(13)
+    copy = _text(rng, 400)
+    edited = [w if 150 <= i < 210 or i % 8 else "changed" for i, w in enumerate(copy)]
+    found = passages.repeated_passages(_docs(spark, map(" ".join, [copy, edited]))).collect()
+    assert [(r.doc_id, r.other_doc_id) for r in found] == [(1, 0)]
+    assert found[0].first_word <= 153 and found[0].last_word >= 206 and found[0].similarity >= 0.8
+
+
+def test_dense_stretches_equal_brute_force():
+    rng = np.random.default_rng(14)
+    for _ in range(200):
+        flags = rng.random(40) < 0.6
+        sums = {(a, b): np.where(flags[a:b], 1, -2).sum() for a in range(40) for b in range(a + 1, 41)}
+        found = passages._dense(flags, 2)
+        assert max((sums[s] for s in found), default=0) == max(0, *sums.values())
+        assert set(np.flatnonzero(flags)) <= {i for a, b in found for i in range(a, b)}
+
+
 def test_compact_windows_hold_each_run_once():
     values = np.random.default_rng(6).integers(0, 50, 150).astype(np.uint64) << np.uint64(30)
     windows = passages.compact_windows(values, 12)
