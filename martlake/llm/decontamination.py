@@ -1,15 +1,16 @@
 """Finds benchmark items in training documents, also when they were edited or paraphrased.
 
-Word n-grams of the items that are rare in the corpus are seeds: a document that
-holds one is aligned with the item around it by Smith-Waterman. The score is the
-share of the best possible alignment, so copies with changed, missing or added
-words still score high, while common phrases alone do not.
+Each word n-gram of the items is a seed: a document that holds one is aligned with
+the item around it by Smith-Waterman, unless too few of the item's words are near
+for any alignment to reach the threshold. The score is the share of the best
+possible alignment, so copies with changed, missing or added words still score
+high, while common phrases alone do not.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 from martlake.llm.text import table
 
 NGRAM = 3
-# Of each item's n-grams, this share with the lowest document frequency are seeds, and at least MIN_SEEDS.
-SEED_SHARE, MIN_SEEDS = 0.5, 8
 MATCH, MISMATCH, GAP = 2, -1, -1
 THRESHOLD = 0.5
 # Items are sent to the tasks in blocks of so many characters; each block takes a pass over the documents.
@@ -82,18 +81,6 @@ class ItemIndex:
         real = self.seeds[place] == found
         return found[real], at[real]
 
-    def keep_rare(self, documents: dict[int, int]) -> None:
-        """Keeps as seeds each item's n-grams that are in the fewest documents."""
-        of_item = defaultdict(list)
-        for gram, items in self.holders.items():
-            for item in items:
-                of_item[item].append((documents.get(gram, 0), gram))
-        kept = defaultdict(set)
-        for item, grams in of_item.items():
-            for _, gram in sorted(grams)[: max(MIN_SEEDS, int(len(grams) * SEED_SHARE))]:
-                kept[gram].add(item)
-        self.holders, self.seeds = kept, np.array(sorted(kept), dtype=np.int64)
-
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """Smith-Waterman: the best local alignment's share of the item's full score, and the place after its last word."""
@@ -123,8 +110,10 @@ def _matches(index: ItemIndex, text: str | None, threshold: float) -> Iterator[t
         for i in range(1, len(found) + 1):  # seeds further apart than the item is long are aligned on their own
             if i == len(found) or found[i] - found[i - 1] > len(words):
                 low = max(found[start] - len(words), 0)
-                score, end = align(words, numbers[low:found[i - 1] + 2 * len(words)])
-                best, start = max(best, (score, low + end)), i
+                passage, start = numbers[low:found[i - 1] + 2 * len(words)], i
+                if np.isin(words, passage).mean() >= threshold:  # no alignment scores more than this share
+                    score, end = align(words, passage)
+                    best = max(best, (score, low + end))
         if best[0] >= threshold:
             yield item, *best
 
@@ -148,17 +137,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHO
         if not index.items:
             continue
 
-        def count(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
-            documents = Counter()
-            for part in batches:
-                for text in part["text"]:
-                    documents.update(set(index.hits(index.words(text))[0].tolist()))
-            yield pd.DataFrame({"gram": list(documents), "documents": list(documents.values())}, dtype="int64")
-
-        # One row for each of the block's n-grams.
-        index.keep_rare(dict(docs.select("text").mapInPandas(count, "gram long, documents long")
-                             .groupBy("gram").agg(F.sum("documents")).collect()))
-
         def match(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for part in batches:
                 found = [(doc, *m) for doc, text in zip(part["doc_id"], part["text"])

@@ -180,6 +180,17 @@ def test_edited_benchmark_items_are_found(spark):
     assert set(found) == {(0, 0), (1, 1)} and found[0, 0] == 1 and 0.7 < found[1, 1] < 1
 
 
+@pytest.mark.parametrize("step", [4, 5])
+def test_benchmark_items_with_regular_edits_are_found(spark, step):
+    rng = random.Random(15)
+    items = [_text(rng, 35) for _ in range(4)]
+    edited = [["changed" if i % step == step - 1 else w for i, w in enumerate(item)] for item in items]
+    texts = [_text(rng, 50) + e + _text(rng, 50) for e in edited] + [items[0] + _text(rng, 90)]
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id long, text string")
+    found = decontamination.find_leaks(_docs(spark, map(" ".join, texts)), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 0)}
+
+
 def test_similar_documents_equal_brute_force(spark):
     rng = random.Random(9)
     texts = [" ".join(w for x in _text(rng, 120) for w in (rng.choice(["the", "of", "and"]), x, rng.choice(WORDS))) for _ in range(25)]
