@@ -82,6 +82,18 @@ def test_similar_lines_keep_the_first(spark):
     assert kept == {0: texts[0], 1: f"{own[1]}\n", 2: own[2]}
 
 
+def test_short_lines_with_one_typo_are_similar(spark):
+    rng = random.Random(16)
+    plain = [_text(rng, 12) for _ in range(20)]
+    thai = ["".join(chr(rng.randrange(0x0E01, 0x0E2F)) for _ in range(70)) for _ in range(20)]
+    lines = [" ".join(x) for x in plain] + ["\t".join(x) for x in plain] + thai
+    typos = [x[:30] + "#" + x[31:] for x in lines]  # made-up typos
+    found = line_dedup.line_classes(_docs(spark, lines + typos)).filter("not kept").collect()
+    # Few short lines share no band although they are alike.
+    assert all(r.doc_id % 60 % 20 == r.kept_doc_id % 60 % 20 for r in found)
+    assert len({r.doc_id for r in found if r.doc_id >= 60}) >= 54
+
+
 def test_line_sketches_rule_out_only_unlike_sets(spark):
     rng, rows = random.Random(12), []
     for i in range(600):
