@@ -24,8 +24,6 @@ from martlake.llm.text import id_share, lower_words, table
 from martlake.session import materialize
 
 CHUNK_CHARS = 12_000_000
-# The weights, three for each of some dozens of context frequencies, are learned on one chunk in so many.
-WEIGHT_CHUNKS = 8
 EM_ROUNDS = 60
 _BINS = 4  # probabilities are binned to a quarter of a power of two for learning the weights
 _MAX_SEEN = 500_000
@@ -148,8 +146,7 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
         return pd.DataFrame({"bucket": _buckets(before), "pair": binned[0], "word": binned[1]}, dtype="int64") \
             .groupby(["bucket", "pair", "word"]).size().reset_index(name="n")
 
-    some = F.col("chunk") % WEIGHT_CHUNKS == 0
-    bins = answers.filter(some).groupBy("chunk").cogroup(placed.filter(some).groupBy("chunk")) \
+    bins = answers.groupBy("chunk").cogroup(placed.filter("trains").groupBy("chunk")) \
         .applyInPandas(bin_shares, "bucket long, pair long, word long, n long") \
         .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()  # bounded by the number of bins
     weights = learn_weights(bins, vocabulary)

@@ -164,6 +164,15 @@ def test_language_model_prefers_seen_pairs(spark):
     assert base / tokens < -2 and model / tokens > -1
 
 
+def test_language_model_weighs_all_texts_alike(spark, monkeypatch):
+    monkeypatch.setattr(interpolation, "CHUNK_CHARS", 20_000)
+    rng = random.Random(17)
+    texts = [" ".join(_text(rng, 200)) for _ in range(40)] + [" ".join((WORDS * 2)[i:i + 200]) for i in range(40)]
+    scores = [dict(interpolation.score_texts(_docs(spark, x), F.lit(True)).select("doc_id", "score").collect())
+              for x in (texts, texts[::-1])]
+    assert [scores[0][i] for i in range(80)] == pytest.approx([scores[1][79 - i] for i in range(80)])
+
+
 def test_pseudonyms_are_valid_and_restorable(spark):
     # Made-up values of each format.
     values = ["4467920212765298", "4467-9202-1276-5298", "(743) 555-3824", "+1 743 555 3824", "233.1.171.25", "2024-02-29",
