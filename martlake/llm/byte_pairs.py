@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from martlake.llm.text import table
 
@@ -121,10 +121,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     """
     others = [c for c in docs.columns if c not in ("text", "ids")]
     rows = docs.select(F.struct(*others).alias("row"), F.col("text").cast("string").alias("text"))
-    kind = rows.schema["row"].dataType
-    numbered = rows.mapInArrow(_number_words(pattern), StructType().add("chunk", "long").add("row", kind)
-                               .add("numbers", "binary").add("slice", "int").add("words", "array<string>")
-                               .add("places", "array<int>")).persist()
+    row = rows.schema["row"]
+    numbered = rows.mapInArrow(_number_words(pattern), StructType([
+        *StructType.fromDDL("chunk long"), StructField("row", row.dataType),
+        *StructType.fromDDL("numbers binary, slice int, words array<string>, places array<int>")])).persist()
     numbered.count()  # both branches below read it, and would each compute it if they started together
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +162,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
         offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
         return pa.table({"row": texts.column("row"), "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids or [flat[:0]]))})
 
-    made = StructType().add("row", kind).add("ids", "array<int>")
+    made = StructType([row, *StructType.fromDDL("ids array<int>")])
     texts = numbered.filter("slice is null").select("chunk", "row", "numbers")
     return texts.groupBy("chunk").cogroup(coded.groupBy("chunk")).applyInArrow(assemble, made) \
         .select(*[F.col("row").getField(c).alias(c) for c in others], "ids")
