@@ -26,7 +26,7 @@ RUN = re.compile("[A-Za-zÀ-ÿ]+")
 LOWER = {letter: letter + 32 for letter in range(65, 91)}
 # Distinct words that a task counts before it passes them on.
 COUNTED = 500_000
-# Words that the upper levels of the trees are fitted on, at most; all words are then dealt out by them.
+# About how many words the upper levels of the trees are fitted on, at most; all words are then dealt out by them.
 FITTED = 200_000
 # Words of a box that one task searches, on average, and of a box that is searched without further cuts.
 BOX, LEAF = 8192, 128
@@ -170,11 +170,12 @@ def near_words(words: DataFrame) -> DataFrame:
     """Near words of ``words`` (word, n), distinct and not empty: (word, n_near, near), for words that have any.
 
     ``near`` is a struct of the most frequent near word's count and spelling; of equally frequent ones it is the first
-    in code-point order. One row per word length and at most ``FITTED`` words reach the driver, which fits the trees.
+    in code-point order. One row per word length and about ``FITTED`` words reach the driver, which fits the trees.
     """
     sizes = dict(words.groupBy(F.char_length("word")).count().collect())
     total = sum(sizes.values())
-    sample = words.select("word").orderBy(F.xxhash64("word")).limit(FITTED).toPandas()["word"] if total > BOX else []
+    drawn = F.xxhash64("word") < int(2 ** 64 * min(1, FITTED / max(total, 1))) - 2 ** 63 - 1
+    sample = [r.word for r in words.filter(drawn).select("word").collect()] if total > BOX else []
     fitted: dict[int, list[str]] = {}
     for word in sample:
         fitted.setdefault(len(word), []).append(word)
