@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -66,46 +67,54 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def _number_words(pattern: str):
-    """Turns batches of (row, text) into one row per text with its word numbers, and word lists of each chunk."""
-    schema = pa.schema([("numbers", pa.binary()), ("slice", pa.int32()), ("words", pa.list_(pa.string())),
-                        ("places", pa.list_(pa.int32()))])
+def _pack(numbers: np.ndarray | list[int]) -> bytes:
+    """Numbers below 2^32 as compressed bytes; bytes of the same weight lie together, where they compress best."""
+    return zlib.compress(np.asarray(numbers, dtype="<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
-    def lists(seen: dict[str, int]) -> dict[str, list]:
-        slices: dict[int, list[str]] = {}
-        for word in seen:
-            slices.setdefault(zlib.crc32(word.encode()) % SLICES, []).append(word)
-        return {"slice": list(slices), "words": list(slices.values()),
-                "places": [[seen[w] for w in words] for words in slices.values()]}
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
-        words, seen, size, chunk, kind = regex.compile(pattern).findall, {}, 0, TaskContext.get().partitionId() << 32, None
 
-        def batch(rows: pa.Array | None, columns: dict[str, list]) -> pa.RecordBatch:
-            n = len(next(iter(columns.values())))
-            made = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema]
-            return pa.RecordBatch.from_arrays([pa.array([chunk] * n, pa.int64()),
-                                               pa.nulls(n, kind) if rows is None else rows, *made],
-                                              ["chunk", "row", *schema.names])
+def _number_words(pattern: str):
+    """Turns batches of (row, text) into one row per text with its word numbers, and word lists for each chunk."""
+    def split(chunk: int, rows: list[pa.Array], texts: list[list[int]], seen: dict[str, int]) -> Iterator[pa.RecordBatch]:
+        count = np.bincount(np.concatenate([np.zeros(0, np.int64), *texts]), minlength=len(seen))
+        order = np.argsort(-count, kind="stable")  # common words get small numbers, which compress well
+        rank, words, slices = np.empty_like(order), list(seen), {}
+        rank[order] = np.arange(len(order))
+        for place, at in enumerate(order.tolist()):
+            listed = slices.setdefault(zlib.crc32(words[at].encode()) % SLICES, ([], []))
+            listed[0].append(words[at])
+            listed[1].append(place)
+        row = pa.concat_arrays(rows)
+        for columns in ((row, pa.array([_pack(rank[t]) for t in texts], pa.binary()), pa.nulls(len(row), pa.int32()),
+                         pa.nulls(len(row), pa.binary())),
+                        (pa.nulls(len(slices), row.type), pa.array([_pack(places) for _, places in slices.values()], pa.binary()),
+                         pa.array(list(slices), pa.int32()),
+                         pa.array([zlib.compress(json.dumps(w, ensure_ascii=False).encode(), 1) for w, _ in slices.values()],
+                                  pa.binary()))):
+            yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(columns[0]), pa.int64()), *columns],
+                                             ["chunk", "row", "numbers", "slice", "words"])
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
 
-        for rows in batches:
-            kind, numbers, start = rows.column(0).type, [], 0
-            for i, text in enumerate(rows.column(1)):
+        find, chunk = regex.compile(pattern).findall, TaskContext.get().partitionId() << 32
+        seen, rows, texts, size = {}, [], [], 0
+        for batch in batches:
+            start = 0
+            for i, text in enumerate(batch.column(1)):
                 text = text.as_py() or ""
-                found = [seen.setdefault(w, len(seen)) for w in words(text)]
-                numbers.append(zlib.compress(np.array(found, dtype="<u4" if len(seen) > 1 << 16 else "<u2").tobytes(), 1)
-                               + bytes([len(seen) > 1 << 16]))
+                texts.append(np.array([seen.setdefault(w, len(seen)) for w in find(text)], np.int64))
                 size += len(text)
                 if size >= CHUNK:
-                    yield batch(rows.column(0).slice(start, len(numbers)), {"numbers": numbers})
-                    yield batch(None, lists(seen))
-                    seen, size, chunk, numbers, start = {}, 0, chunk + 1, [], i + 1
-            if numbers:
-                yield batch(rows.column(0).slice(start), {"numbers": numbers})
-        if seen:
-            yield batch(None, lists(seen))
+                    yield from split(chunk, [*rows, batch.column(0).slice(start, i + 1 - start)], texts, seen)
+                    seen, rows, texts, size, chunk, start = {}, [], [], 0, chunk + 1, i + 1
+            rows.append(batch.column(0).slice(start))
+        if texts:
+            yield from split(chunk, rows, texts, seen)
 
     return number
 
@@ -124,43 +133,42 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     row = rows.schema["row"]
     numbered = rows.mapInArrow(_number_words(pattern), StructType([
         *StructType.fromDDL("chunk long"), StructField("row", row.dataType),
-        *StructType.fromDDL("numbers binary, slice int, words array<string>, places array<int>")])).persist()
+        *StructType.fromDDL("numbers binary, slice int, words binary")])).persist()
     numbered.count()  # both branches below read it, and would each compute it if they started together
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, now = {}, None
         for part in batches:
-            made = []
-            for number, words in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
+            lengths, ids = [], []
+            for number, packed in zip(part.column(2).to_pylist(), part.column(3).to_pylist()):
                 if number != now:  # rows are sorted by slice
                     known, now = {}, number
+                words = json.loads(zlib.decompress(packed))
                 for word in words:
                     if word not in known:
                         known[word] = encode_word(word.encode(), ranks)
-                made.append((np.array([len(known[w]) for w in words], "<u4").tobytes(),
-                             np.array([i for w in words for i in known[w]], "<u4").tobytes()))
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(3), pa.array([m[0] for m in made], pa.binary()),
-                                              pa.array([m[1] for m in made], pa.binary())],
-                                             ["chunk", "places", "lengths", "ids"])
+                lengths.append(_pack([len(known[w]) for w in words]))
+                ids.append(_pack([i for w in words for i in known[w]]))
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(lengths, pa.binary()),
+                                              pa.array(ids, pa.binary())], ["chunk", "numbers", "lengths", "ids"])
 
-    coded = numbered.filter("slice is not null").select("chunk", "slice", "words", "places") \
+    coded = numbered.filter("slice is not null").select("chunk", "numbers", "slice", "words") \
         .repartition("slice").sortWithinPartitions("slice") \
-        .mapInArrow(encode, "chunk long, places array<int>, lengths binary, ids binary")
+        .mapInArrow(encode, "chunk long, numbers binary, lengths binary, ids binary")
 
     def assemble(texts: pa.Table, lists: pa.Table) -> pa.Table:
-        order = lists.column("places").combine_chunks().flatten().to_numpy() if len(lists) else np.zeros(0, np.int32)
-        lengths = np.frombuffer(b"".join(lists.column("lengths").to_pylist()), "<u4").astype(np.int64)
-        flat = np.frombuffer(b"".join(lists.column("ids").to_pylist()), "<u4").astype(np.int32)
-        start, length = np.empty_like(lengths), np.empty_like(lengths)
-        start[order], length[order] = np.cumsum(lengths) - lengths, lengths
+        number, lengths, flat = (np.concatenate([np.zeros(0, np.int64), *map(_unpack, lists.column(c).to_pylist())])
+                                 for c in ("numbers", "lengths", "ids"))
+        start, length, flat = np.empty_like(lengths), np.empty_like(lengths), flat.astype(np.int32)
+        start[number], length[number] = np.cumsum(lengths) - lengths, lengths
         ids = []
         for packed in texts.column("numbers").to_pylist():
-            words = np.frombuffer(zlib.decompress(packed[:-1]), "<u4" if packed[-1] else "<u2")
+            words = _unpack(packed)
             sizes = length[words]
             ends = np.cumsum(sizes)
             ids.append(flat[np.repeat(start[words] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)])
-        offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-        return pa.table({"row": texts.column("row"), "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids or [flat[:0]]))})
+        offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        return pa.table({"row": texts.column("row"), "ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids))})
 
     made = StructType([row, *StructType.fromDDL("ids array<int>")])
     texts = numbered.filter("slice is null").select("chunk", "row", "numbers")
