@@ -94,7 +94,7 @@ def refresh_star_schema(store: TableSet, raw: dict[str, DataFrame], arrived: dic
     only ever added and ``as_of`` never goes back. Rows that arrive again change nothing. Nothing is published if
     nothing changed.
     """
-    spark = store.spark
+    spark, base = store.spark, store.version()
     arrived = {name: arrived.get(name, spark.createDataFrame([], spec.schema)) for name, spec in INPUT_SPECS.items()}
     before = {name: store.read(name, STAR_SPECS[name].schema).count() for name in DIMENSIONS + FACTS}
     changes: Folders = {}
@@ -111,6 +111,6 @@ def refresh_star_schema(store: TableSet, raw: dict[str, DataFrame], arrived: dic
     folders, *counts["dim_date"] = merge_table(store, "dim_date", star.dim_date_from_keys(keys))
     changes |= folders
     if changes:
-        store.publish(replaced=changes)
+        store.publish(replaced=changes, base=base)
     return spark.createDataFrame([(n, before[n], *counts[n], before[n] + counts[n][0]) for n in DIMENSIONS + FACTS],
                                  "table_name string, rows_before long, rows_added long, rows_changed long, rows_after long")

@@ -61,17 +61,23 @@ class TableSet:
         found = [child for child in list_children(self.spark, path) if child.startswith("month_id=")]
         return {month_key(child.removeprefix("month_id=")): [f"{path}/{child}"] for child in found}
 
-    def publish(self, replaced: Folders | None = None, added: Folders | None = None) -> None:
-        """Makes written folders visible, all at once: in place of the months that they replace, or beside what is there."""
-        now = self.folders()
+    def version(self) -> int:
+        """The number of the newest manifest, complete or not; 0 before the first one."""
+        names = self._manifests()
+        return int(names[-1].removesuffix(".json")) if names else 0
+
+    def publish(self, replaced: Folders | None = None, added: Folders | None = None, base: int | None = None) -> None:
+        """Makes written folders visible, all at once: in place of the months that they replace, or beside what is there.
+
+        Fails if anyone has published since version ``base``, by default the one that is newest now.
+        """
+        base, now = self.version() if base is None else base, self.folders()
         for name, parts in (replaced or {}).items():
             now.setdefault(name, {}).update(parts)
         for name, parts in (added or {}).items():
             for month, paths in parts.items():
                 now.setdefault(name, {}).setdefault(month, []).extend(paths)
-        last = self._manifests()
-        version = int(last[-1].removesuffix(".json")) + 1 if last else 1
-        fs, path, _ = _fs(self.spark, f"{self.folder}/manifests/{version:08d}.json")
+        fs, path, _ = _fs(self.spark, f"{self.folder}/manifests/{base + 1:08d}.json")
         stream = fs.create(path, False)  # fails if another writer was first
         stream.write(bytearray(json.dumps(now, indent=1).encode()))
         stream.close()
