@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martlake import config
 from martlake.operators import checks, relational, rules
-from martlake.plans import approx, overview
+from martlake.plans import approx, baskets, identities, journeys, overview
 from martlake.plans import inventory as inventory_reports
 from martlake.plans import orders as order_reports
 from martlake.plans import products as product_reports
@@ -33,6 +33,21 @@ def star_of(spark: SparkSession, root: str, as_of: dt.datetime = config.DEFAULT_
     return Star(read_raw(spark, root), as_of)
 
 
+# -- raw data ----------------------------------------------------------------
+
+def quarantine_and_load(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the sound rows of all raw tables and reports the rejected ones by reason."""
+    from martlake.sinks import quarantine, table_set
+
+    store = table_set.TableSet(spark, new_work_dir(spark, "quarantine"))
+    return quarantine.quarantine_and_load(read_raw(spark, root).as_dict(), store)
+
+
+def resolve_customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids that belong to the same person by a shared email, however long the chain."""
+    return identities.resolve_customer_identities(read_raw(spark, root).customers)
+
+
 # -- sales reports -----------------------------------------------------------
 
 def sales_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -83,6 +98,11 @@ def customer_cohort_sales(spark: SparkSession, root: str) -> DataFrame:
 
 # -- order rules and reports -------------------------------------------------
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products bought in one order, with support, confidence and lift."""
+    return baskets.products_bought_together(read_raw(spark, root).order_items)
+
+
 def order_line_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct order line priced from its product, with its line amount."""
     raw = read_raw(spark, root)
@@ -254,6 +274,17 @@ def web_purchase_without_order(spark: SparkSession, root: str) -> DataFrame:
     return web_reports.web_purchase_without_order(star.web_activity_fact, star.raw.order_headers)
 
 
+def attribute_online_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Each online order credited to the web session its customer was last active in before ordering."""
+    raw = read_raw(spark, root)
+    return journeys.attribute_online_orders(raw.order_headers, raw.order_items, raw.web_logs)
+
+
+def product_view_to_purchase_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Median minutes from a customer's first view of a product to its purchase in the same session."""
+    return journeys.product_view_to_purchase_lag(read_raw(spark, root).web_logs)
+
+
 def daily_active_web_customers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customers, sessions and events per day on the web."""
     return web_reports.daily_active_web_customers(star_of(spark, root).web_activity_fact)

@@ -8,7 +8,8 @@ import pytest
 
 from martlake import jobs
 from martlake.operators import checks
-from martlake.plans import inventory, orders, overview, products, sales, shipments, star, web
+from martlake.plans import baskets, identities, inventory, journeys, orders, overview, products, sales, shipments, star, web
+from martlake.sinks import quarantine
 from martlake.sources import catalog
 from tests.compare import frame_difference
 from tests.conftest import duck_for
@@ -66,6 +67,11 @@ CASES = {
     "stock_cover_days": inventory.STOCK_COVER_DAYS_SQL,
     "catalog_items": catalog.CATALOG_ITEMS_SQL,
     "product_name_collisions": products.PRODUCT_NAME_COLLISIONS_SQL,
+    "quarantine_and_load": quarantine.REJECTED_ROWS_SQL,
+    "resolve_customer_identities": identities.CUSTOMER_IDENTITIES_SQL,
+    "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "attribute_online_orders": journeys.ATTRIBUTED_ORDERS_SQL,
+    "product_view_to_purchase_lag": journeys.VIEW_TO_PURCHASE_LAG_SQL,
     "check_primary_keys": checks.CHECK_PRIMARY_KEYS_SQL,
     "check_unique_emails": checks.CHECK_UNIQUE_EMAILS_SQL,
     "check_not_null": checks.CHECK_NOT_NULL_SQL,
