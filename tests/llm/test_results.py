@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm import (decontamination, interpolation, line_dedup, mixing, passages, pseudonyms, simhash,
                           spot_signatures, token_counts, toxicity)
-from martlake.llm.components import connected_components
+from martlake.operators.components import connected_components
 
 WORDS = [f"{a}{b}{c}" for a in "bcdfglm" for b in "aeiou" for c in ("nt", "rd", "st", "lm", "ck", "pe", "so")]
 
@@ -94,18 +94,32 @@ def test_short_lines_with_one_typo_are_similar(spark):
     assert len({r.doc_id for r in found if r.doc_id >= 60}) >= 54
 
 
-def test_line_sketches_rule_out_only_unlike_sets(spark):
+def test_signatures_rule_out_few_similar_lines(spark):
     rng, rows = random.Random(12), []
-    for i in range(600):
+    for i in range(900):
         own = rng.sample(range(2 ** 31), rng.choice([1, 5, 9, 45, 90, 900]))
-        cut = len(own) * rng.choice([0, 5, 10, 11, 20, 50, 100]) // 100
+        cut = len(own) * rng.choice([0, 5, 10, 11, 50, 80, 100]) // 100
         rows.append((own, own[cut:] + rng.sample(range(2 ** 31), rng.choice([0, cut]))))
-    sets = spark.createDataFrame(rows + [([], [])], "a_set array<int>, b_set array<int>") \
-        .withColumn("a_sketch", line_dedup._sketch("a_set")).withColumn("b_sketch", line_dedup._sketch("b_set"))
-    found = sets.select("a_set", "b_set", line_dedup._may_be_alike("a", "b", 0.8).alias("may")).collect()
-    alike = [len({*r.a_set} & {*r.b_set}) >= 0.8 * len({*r.a_set} | {*r.b_set}) for r in found]
-    assert all(r.may for r, same in zip(found, alike) if same)
-    assert sum(not r.may for r in found) > 0.5 * alike.count(False) > 0
+    low = [(sorted(a)[:line_dedup.SIGNATURE], sorted(b)[:line_dedup.SIGNATURE], i) for i, (a, b) in enumerate(rows)]
+    found = spark.createDataFrame(low, "a array<int>, b array<int>, i int").select("i", line_dedup._may_be_alike("a", "b").alias("may"))
+    may = dict(found.collect())
+    similarity = [len({*a} & {*b}) / max(len({*a} | {*b}), 1) for a, b in rows]
+    alike, unlike = [i for i, s in enumerate(similarity) if s >= 0.8], [i for i, s in enumerate(similarity) if s <= 0.2]
+    assert sum(may[i] for i in alike) >= 0.98 * len(alike) > 100
+    assert sum(may[i] for i in unlike) <= 0.05 * len(unlike) and len(unlike) > 100
+
+
+def test_similar_lines_of_documents_equal_brute_force(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
+    lines = sorted({x for r in docs.collect() for x in (r.text or "").split("\n") if x.strip() and max(x) < "\u2e80"})[::3]
+    sets = [{x.lower()[i:i + 5] for i in range(max(len(x) - 4, 1))} for x in lines]
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i)
+             if min(len(sets[i]), len(sets[j])) >= 0.8 * max(len(sets[i]), len(sets[j]))
+             and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    kept = {r.doc_id: r.kept_doc_id for r in line_dedup.line_classes(_docs(spark, lines)).collect()}
+    assert len(pairs) > 10 and sum(kept[i] == kept[j] for i, j in pairs) >= 0.9 * len(pairs)
+    linked = {i for pair in pairs for i in pair}
+    assert all(kept[i] == i for i in range(len(lines)) if i not in linked)
 
 
 def test_passages(spark):
