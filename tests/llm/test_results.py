@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -100,8 +101,9 @@ def test_signatures_rule_out_few_similar_lines(spark):
         own = rng.sample(range(2 ** 31), rng.choice([1, 5, 9, 45, 90, 900]))
         cut = len(own) * rng.choice([0, 5, 10, 11, 50, 80, 100]) // 100
         rows.append((own, own[cut:] + rng.sample(range(2 ** 31), rng.choice([0, cut]))))
-    low = [(sorted(a)[:line_dedup.SIGNATURE], sorted(b)[:line_dedup.SIGNATURE], i) for i, (a, b) in enumerate(rows)]
-    found = spark.createDataFrame(low, "a array<int>, b array<int>, i int").select("i", line_dedup._may_be_alike("a", "b").alias("may"))
+    low = [(sorted(a)[:line_dedup.SIGNATURE], sorted(b)[:line_dedup.SIGNATURE], len(a), len(b), i) for i, (a, b) in enumerate(rows)]
+    found = spark.createDataFrame(low, "a_low array<int>, b_low array<int>, a_size int, b_size int, i int") \
+        .select("i", line_dedup._may_be_alike("a", "b", 0.8).alias("may"))
     may = dict(found.collect())
     similarity = [len({*a} & {*b}) / max(len({*a} | {*b}), 1) for a, b in rows]
     alike, unlike = [i for i, s in enumerate(similarity) if s >= 0.8], [i for i, s in enumerate(similarity) if s <= 0.2]
@@ -111,7 +113,9 @@ def test_signatures_rule_out_few_similar_lines(spark):
 
 def test_similar_lines_of_documents_equal_brute_force(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
-    lines = sorted({x for r in docs.collect() for x in (r.text or "").split("\n") if x.strip() and max(x) < "\u2e80"})[::3]
+    lines = sorted({x for r in docs.collect() for x in (r.text or "").split("\n") if x.strip() and max(x) < "\u2e80"})
+    starts = Counter(x[:12] for x in lines)
+    lines = [x for i, x in enumerate(lines) if i % 9 == 0 or starts[x[:12]] > 1]
     sets = [{x.lower()[i:i + 5] for i in range(max(len(x) - 4, 1))} for x in lines]
     pairs = [(i, j) for i in range(len(sets)) for j in range(i)
              if min(len(sets[i]), len(sets[j])) >= 0.8 * max(len(sets[i]), len(sets[j]))
