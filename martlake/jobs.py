@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake import config
-from martlake.operators import checks, relational, rules
+from martlake.operators import checks, relational, rules, star_checks
 from martlake.plans import approx, baskets, identities, journeys, overview
 from martlake.plans import inventory as inventory_reports
 from martlake.plans import orders as order_reports
@@ -24,7 +24,8 @@ from martlake.plans import web as web_reports
 from martlake.plans.star import Star
 from martlake.sources import generate
 from martlake.sources.catalog import flatten_catalog
-from martlake.session import new_work_dir
+from martlake.schemas import STAR_SPECS
+from martlake.session import materialize, new_work_dir
 from martlake.sources.raw import read_raw
 from martlake.streaming import jobs as streams
 
@@ -43,6 +44,12 @@ def quarantine_and_load(spark: SparkSession, root: str) -> DataFrame:
     return quarantine.quarantine_and_load(read_raw(spark, root).as_dict(), store)
 
 
+def check_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the star tables and counts the rows that break each of their constraints."""
+    star = star_of(spark, root)
+    return star_checks.check_star_schema({n: materialize(star.table(n), n) for n in STAR_SPECS})
+
+
 def resolve_customer_identities(spark: SparkSession, root: str) -> DataFrame:
     """Customer ids that belong to the same person by a shared email, however long the chain."""
     return identities.resolve_customer_identities(read_raw(spark, root).customers)

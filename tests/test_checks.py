@@ -53,3 +53,21 @@ def test_bad_row_flags_count_rows_not_rules(spark):
     flagged = checks.flag_bad_rows(tables)
     assert flagged["order_headers"].filter("_bad").count() == 1
     assert flagged["customers"].filter("_bad").count() == 0
+
+
+def test_star_constraints_find_planted_faults(spark):
+    from martlake.operators.star_checks import check_star_schema
+    from martlake.schemas import STAR_SPECS
+
+    tables = {n: spark.createDataFrame([], s.schema) for n, s in STAR_SPECS.items()}
+    tables["dim_stores"] = spark.createDataFrame([(1, "x" * 256, None, None, None), (1, "y", None, None, None), (None, None, None, None, None)],
+                                                 STAR_SPECS["dim_stores"].schema)
+    tables["sales_fact"] = spark.createDataFrame([(1, None, None, 7, None, 1, 1, None, None), (2, 1, 20250101, None, 1, 2, 1, None, None)],
+                                                 STAR_SPECS["sales_fact"].schema)
+    found = {(r.table_name, r.column_name, r.rule): r.violations for r in check_star_schema(tables).collect()}
+    assert len(found) == 45
+    assert {k: v for k, v in found.items() if v} == {
+        ("dim_stores", "store_id", "primary_key"): 3, ("dim_stores", "store_name", "max_length"): 1,
+        ("sales_fact", "order_id", "not_null"): 1, ("sales_fact", "date_id", "not_null"): 1, ("sales_fact", "customer_id", "not_null"): 1,
+        ("sales_fact", "product_id", "not_null"): 1, ("sales_fact", "date_id", "foreign_key"): 1,
+        ("sales_fact", "customer_id", "foreign_key"): 1, ("sales_fact", "product_id", "foreign_key"): 1, ("sales_fact", "store_id", "foreign_key"): 1}

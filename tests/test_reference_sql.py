@@ -7,7 +7,7 @@ import os
 import pytest
 
 from martlake import jobs
-from martlake.operators import checks
+from martlake.operators import checks, star_checks
 from martlake.plans import baskets, identities, inventory, journeys, orders, overview, products, sales, shipments, star, web
 from martlake.sinks import quarantine
 from martlake.sources import catalog
@@ -67,6 +67,7 @@ CASES = {
     "stock_cover_days": inventory.STOCK_COVER_DAYS_SQL,
     "catalog_items": catalog.CATALOG_ITEMS_SQL,
     "product_name_collisions": products.PRODUCT_NAME_COLLISIONS_SQL,
+    "check_star_schema": star_checks.CHECK_STAR_SCHEMA_SQL,
     "quarantine_and_load": quarantine.REJECTED_ROWS_SQL,
     "resolve_customer_identities": identities.CUSTOMER_IDENTITIES_SQL,
     "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
