@@ -150,9 +150,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHO
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item. Rows without an id are kept or dropped by their text."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    keyed = docs.select(F.struct(*docs.columns).alias("_row"), "text", F.xxhash64("doc_id", "text").alias("_key"))
     leaks = find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark, threshold)
-    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select("_row.*")
 
 
 def find_documents(spark: SparkSession, folder: str) -> DataFrame:

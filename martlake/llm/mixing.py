@@ -3,8 +3,9 @@
 A source's budget first takes whole passes over the source. What is left is a
 subset-sum problem over the source's documents. It is solved on counts of
 documents per exact length: an even share of every length, then a bounded
-knapsack over the few words still missing. Which documents of a length are
-taken follows from a seeded hash, so reruns agree.
+knapsack over the words still missing, fewer than the longest document has.
+Which documents of a length are taken, and which lengths round up, follows from
+the seed, so reruns agree.
 """
 
 from __future__ import annotations
@@ -19,9 +20,6 @@ from pyspark.sql import Window
 
 from martlake.llm.text import table, word_count
 
-# Words of a budget that are left to the knapsack; larger rests are filled with the longest documents first.
-KNAPSACK_WORDS = 1 << 16
-
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float, max_repeats: float) -> list[float]:
     """Splits ``share`` times all words by weight; no source gets over ``max_repeats`` times its words.
@@ -40,28 +38,44 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float,
     return targets
 
 
-def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take for ``budget`` words.
+def even_counts(lengths: np.ndarray, counts: np.ndarray, budget: int, rng: np.random.Generator) -> np.ndarray:
+    """The same share of the documents of every length, together at most ``budget`` words and near to it.
 
-    Every length gives the same share of its documents, rounded down. Those that fill the rest are chosen to come
-    nearest to it. ``lengths`` are distinct and positive, and the budget is at most all words.
+    What rounding leaves of one length is carried to the next longer one, from a random start, so that lengths with a
+    single document give their share as well.
     """
     total = int((lengths * counts).sum())
-    take = np.minimum(counts, np.floor(counts * (budget / total))).astype(np.int64) if total else counts * 0
+    if not total:
+        return counts * 0
+    order = np.argsort(lengths)
+    upto = np.floor(np.cumsum(counts[order]) * (budget / total) + rng.random()).astype(np.int64)
+    take = np.empty_like(counts)
+    take[order] = np.minimum(np.diff(upto, prepend=0), counts[order])
+    over = int((lengths * take).sum()) - budget
+    while over > 0:  # by less than the longest document: the shortest that makes up for it is left out
+        taken = np.flatnonzero(take)
+        enough = taken[lengths[taken] >= over]
+        out = enough[lengths[enough].argmin()] if len(enough) else taken[lengths[taken].argmax()]
+        take[out] -= 1
+        over -= int(lengths[out])
+    return take
+
+
+def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 17) -> np.ndarray:
+    """How many documents of each length to take for ``budget`` words.
+
+    To ``even_counts`` come the documents that bring the sum nearest to the budget, lengths being tried in a random
+    order. ``lengths`` are distinct and positive, and the budget is at most all words.
+    """
+    rng = np.random.default_rng(seed)
+    take = even_counts(lengths, counts, budget, rng)
     left = budget - int((lengths * take).sum())
-    order = np.argsort(-lengths)
-    for i in order:
-        if left <= KNAPSACK_WORDS:
-            break
-        more = min(int(counts[i] - take[i]), (left - KNAPSACK_WORDS // 2) // int(lengths[i]))
-        take[i] += max(more, 0)
-        left -= max(more, 0) * int(lengths[i])
     if left <= 0:
         return take
     reached = np.zeros(2 * left, dtype=bool)  # a sum of twice the rest or more is no nearer than none
     reached[0] = True
     last = np.full(len(reached), -1)  # the length that completed each sum
-    for i in order:
+    for i in rng.permutation(len(lengths)):
         length, now = int(lengths[i]), reached.copy()
         if length >= len(reached):
             continue
@@ -103,9 +117,11 @@ def mix_to_weights(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     """
     spark = docs.sparkSession
     # The source as a key that is never NULL, so that all joins can name their columns.
-    rows = docs.drop("size", "source_size", "target", "taken").withColumns({
-        "size": word_count(F.col("text")), "_source": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
-        "_draw": F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)})
+    added = ["size", "source_size", "target", "taken"]
+    rows = docs.select(
+        F.struct(*[c for c in docs.columns if c not in added]).alias("_row"), word_count(F.col("text")).alias("size"),
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1).alias("_draw"))
     slim = rows.select("_source", "size", "_draw")
     lengths = slim.groupBy("_source", "size").agg(F.count(F.lit(1)).alias("docs")).persist()
     sources = sorted(lengths.groupBy("_source").agg(F.sum(F.col("size") * F.col("docs")).alias("words")).collect(),
@@ -116,12 +132,13 @@ def mix_to_weights(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
                                     "_source string, source_size long, target double")
 
     def fit(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("size")  # so that the seed decides alone
         words, target = int(part.source_size.iloc[0]), float(part.target.iloc[0])
         passes = int(target // words) if words else 0
         real = (part["size"] > 0).to_numpy()
         extra = np.zeros(len(part), dtype=np.int64)
         extra[real] = fit_counts(part["size"].to_numpy()[real], part["docs"].to_numpy()[real],
-                                 round(target - passes * words))
+                                 round(target - passes * words), seed)
         return part.assign(extra=extra, passes=passes)
 
     plan = lengths.join(F.broadcast(budgets), "_source").groupBy("_source") \
@@ -146,9 +163,7 @@ def mix_to_weights(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
         F.when(F.col("extra") == F.col("docs"), F.lit(2 ** 63 - 1)).otherwise(F.coalesce("_last", F.lit(-1)))
         .alias("_last"))
     taken = (F.col("_passes") + (F.col("_draw") <= F.col("_last")).cast("long")) * F.col("size")
-    added = ["size", "source_size", "target", "taken"]
-    return rows.join(chosen, ["_source", "size"]).withColumn("taken", taken) \
-        .select(*[c for c in docs.columns if c not in added], *added)
+    return rows.join(chosen, ["_source", "size"]).withColumn("taken", taken).select("_row.*", *added)
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

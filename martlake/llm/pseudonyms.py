@@ -30,6 +30,7 @@ _NUMBERS = "|".join([_ISO_DATE, _DOT_DATE, _SLASH_DATE, _ADDRESS, _SOCIAL, _PHON
 PERSONAL = rf"{_EMAIL}|(?<![\d.+-])(?:{_NUMBERS})(?!\d|[.-]\d)"
 
 _CYCLE_START, _CYCLE = "1800-01-01", 146_097  # the calendar repeats after 400 years of so many days
+_LATE_TURNS = 80  # three days in five are later than the 12th, so a date needs more turns once in 10^32
 
 
 def _feistel(key: str, kind: str, high: Column, low: Column, highs: Column, lows: Column, back: bool = False) -> Column:
@@ -85,11 +86,23 @@ def pseudonym(value: Column, key: str, back: bool = False) -> Column:
     """
     digits = _digits_of(value)
 
-    def date(form: str) -> Column:
-        day = F.datediff(F.try_to_date(value, form), F.lit(_CYCLE_START).cast("date"))
+    start = F.lit(_CYCLE_START).cast("date")
+    on = lambda day: F.date_add(start, day.cast("int"))
+
+    def other_day(day: Column) -> Column:
         pair = _feistel(key, "date", F.floor(day / 5411), day % 5411, F.lit(_CYCLE // 5411), F.lit(5411), back)
-        new = F.date_format(F.date_add(F.lit(_CYCLE_START).cast("date"), (pair["high"] * 5411 + pair["low"]).cast("int")), form)
-        return F.when(day.between(0, _CYCLE - 1), new).otherwise(value)
+        return pair["high"] * 5411 + pair["low"]
+
+    def date(form: str, late: bool = False) -> Column:
+        day = F.datediff(F.try_to_date(value, form), start).cast("long")
+        new = other_day(day)
+        if late:  # permuted again until the day is late as well: so these dates are permuted among themselves
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(_LATE_TURNS)), new,
+                              lambda d, _: F.when(F.dayofmonth(on(d)) > 12, d).otherwise(other_day(d)))
+        return F.when(day.between(0, _CYCLE - 1), F.date_format(on(new), form)).otherwise(value)
+
+    # The month comes first wherever it can; a first number over 12 can only be a day.
+    slashed = F.when(F.substring(value, 1, 2).cast("int") > 12, date("dd/MM/yyyy", late=True)).otherwise(date("MM/dd/yyyy"))
 
     part = lambda i: F.split(value, r"\.")[i].cast("int")
     pair = _feistel(key, "address", part(0) * 256 + part(1), part(2) * 256 + part(3), F.lit(65536), F.lit(65536), back)
@@ -128,7 +141,7 @@ def pseudonym(value: Column, key: str, back: bool = False) -> Column:
 
     full = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return F.when(value.contains("@"), email).when(full(_ISO_DATE), date("yyyy-MM-dd")).when(full(_DOT_DATE), date("dd.MM.yyyy")) \
-        .when(full(_SLASH_DATE), date("MM/dd/yyyy")).when(full(_ADDRESS), address).when(full(_SOCIAL), social) \
+        .when(full(_SLASH_DATE), slashed).when(full(_ADDRESS), address).when(full(_SOCIAL), social) \
         .when(full(_PHONE), phone).when(full(_ABROAD), abroad).otherwise(card)
 
 
@@ -144,15 +157,17 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     texts without valid values are unchanged. Anyone with the key can link and
     restore values, so it must be kept apart from the documents.
     """
-    named = docs.drop("n_replaced").withColumn("_found", F.when(
+    columns = [c for c in docs.columns if c != "n_replaced"]
+    named = docs.select(F.struct(*columns).alias("_row"), "text").withColumn("_found", F.when(
         F.col("text").rlike(r"\d|@"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))))
     some = F.coalesce(F.size("_found"), F.lit(0)) > 0
     renamed = named.withColumn("_new", F.when(some, F.transform("_found", lambda v: pseudonym(v, key))))
     between = F.split("text", PERSONAL, -1)
     text = F.array_join(F.zip_with(between, "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
-    return renamed.withColumns({"text": F.when(some, text).otherwise(F.col("text")),
-                                "n_replaced": F.when(some, changed).otherwise(0)}).drop("_found", "_new")
+    made = F.when(some, text).otherwise(F.col("text")).alias("text")
+    return renamed.select(*[made if c == "text" else F.col("_row")[c].alias(c) for c in columns],
+                          F.when(some, changed).otherwise(0).alias("n_replaced"))
 
 
 def pseudonymize_documents(spark: SparkSession, folder: str, key: str = "change-me") -> DataFrame:

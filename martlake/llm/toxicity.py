@@ -65,7 +65,7 @@ class _Words(dict):
         kind |= _READER if low in self.reader else 0
         if self._insult(low):
             kind |= _INSULT
-        elif not low.isalpha() and len(raw) < 50 and self._insult(_INNER.sub("", raw.lower().translate(DISGUISES))):
+        elif not low.isalpha() and self._insult(_INNER.sub("", raw.lower().translate(DISGUISES))):
             kind |= _INSULT | _DISGUISED
         if len(self) > _MAX_SEEN:
             self.clear()
@@ -160,15 +160,14 @@ def _tree_score(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Adds ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on), which replace input columns of these names."""
-    docs = docs.drop("score", "predicted")
+    docs = docs.drop("score", "predicted").select(F.struct("*").alias("_row"), "text")
     if model.trees is None:
         scored = docs.withColumn("score", F.lit(model.share))
     else:
         scored = model.calibration.setPredictionCol("_calibrated") \
             .transform(_tree_score(model.trees, _with_features(docs, model.lexicon))) \
-            .withColumn("score", F.least(F.greatest("_calibrated", F.lit(0.0)), F.lit(1.0))) \
-            .drop("_features", "_score", "_calibrated")
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+            .withColumn("score", F.least(F.greatest("_calibrated", F.lit(0.0)), F.lit(1.0)))
+    return scored.select("_row.*", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,19 @@ def test_operator(spark, name):
     assert operator(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["mixing", "lines", "pseudonyms", "toxicity", "leaks"])
+def test_columns_with_clashing_names_are_kept(spark, name):
+    operator = OPERATORS[name][0] if name != "leaks" else lambda d: decontamination.drop_leaks(
+        d, d.select(F.lit(1).alias("item_id"), F.lit("a passage of the benchmark").alias("text")))
+    clashing = ["_row", "_source", "_size", "_draw", "_last", "_passes", "_new", "_found", "_doc", "_dropped", "_whole", "_key",
+                "_features", "_score", "_calibrated", "_probability", "bin", "rank", "docs"]
+    docs = spark.createDataFrame(ROWS, COLUMNS).withColumns({c: F.concat_ws(" ", F.lit(c), "doc_id") for c in clashing})
+    kept = ["doc_id", "lang", "source", "doc", "line", *clashing]
+    found = operator(docs)
+    assert found.columns[:3] == docs.columns[:3]
+    assert sorted(map(str, found.select(*kept).collect())) == sorted(map(str, docs.select(*kept).collect()))
+
+
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
 def test_stage(spark, tmp_path, name, stage):
     docs = spark.createDataFrame(ROWS, COLUMNS)

@@ -50,13 +50,25 @@ def test_fitted_budgets_are_nearest():
         lengths = rng.choice(np.arange(1, 60), 5, replace=False)
         counts = rng.integers(1, 4, 5)
         budget = int(rng.integers(0, (lengths * counts).sum() + 1))
-        take = mixing.fit_counts(lengths, counts, budget)
-        share = np.floor(counts * (budget / (lengths * counts).sum())).astype(int)
-        possible = itertools.product(*[range(a, b + 1) for a, b in zip(share, counts)])
-        assert (take >= share).all() and (take <= counts).all()
+        take = mixing.fit_counts(lengths, counts, budget, seed=3)
+        even = mixing.even_counts(lengths, counts, budget, np.random.default_rng(3))
+        possible = itertools.product(*[range(a, b + 1) for a, b in zip(even, counts)])
+        assert (take >= even).all() and (take <= counts).all()
+        assert 0 <= budget - (lengths * even).sum() <= lengths.max()
         assert abs((take * lengths).sum() - budget) == min(abs((np.array(p) * lengths).sum() - budget) for p in possible)
 
 
+def test_every_length_gives_its_share():
+    rng = np.random.default_rng(18)
+    lengths = np.unique(np.exp(rng.normal(6, 1.5, 4000)).astype(int) + 1)
+    counts = np.ones(len(lengths), dtype=int)
+    takes = [mixing.fit_counts(lengths, counts, int(lengths.sum() * 0.7), seed) for seed in (1, 2)]
+    for take in takes:
+        assert take @ lengths == int(lengths.sum() * 0.7)
+        assert [part.mean() for part in np.array_split(take, 4)] == pytest.approx([0.7] * 4, abs=0.03)
+    assert (takes[0] != takes[1]).mean() > 0.2
+
+
 def test_targets_share_what_full_sources_leave():
     assert mixing.source_targets([100, 10, 100], [3, 1, 2], 1.5, 2) == pytest.approx([177, 20, 118])
     assert mixing.source_targets([10, 1000], [3, 1], 1.5, 2) == pytest.approx([20, 1495])
@@ -194,8 +206,8 @@ def test_language_model_weighs_all_texts_alike(spark, monkeypatch):
 def test_pseudonyms_are_valid_and_restorable(spark):
     # Made-up values of each format.
     values = ["4467920212765298", "4467-9202-1276-5298", "(743) 555-3824", "+1 743 555 3824", "233.1.171.25", "2024-02-29",
-              "31.12.1999", "12/31/1999", "123-45-6789", "+44 20 7946 0958"]
-    wrong = ["4467920212765299", "300.1.1.1", "2023-02-29", "000-45-6789"]
+              "31.12.1999", "12/31/1999", "25/12/1990", "13/01/2001", "29/02/2000", "123-45-6789", "+44 20 7946 0958"]
+    wrong = ["4467920212765299", "300.1.1.1", "2023-02-29", "000-45-6789", "29/02/2001", "32/12/1990"]
     value, new = F.col("value"), F.col("new")
     rows = spark.createDataFrame([(v,) for v in values + wrong], "value string") \
         .withColumn("new", pseudonyms.pseudonym(value, "key")).withColumn("back", pseudonyms.pseudonym(new, "key", back=True)).collect()
