@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martlake import config
 from martlake.operators import checks, relational, rules, star_checks
-from martlake.plans import approx, baskets, identities, journeys, overview
+from martlake.plans import approx, baskets, forecast, identities, journeys, overview
 from martlake.plans import inventory as inventory_reports
 from martlake.plans import orders as order_reports
 from martlake.plans import products as product_reports
@@ -22,7 +22,7 @@ from martlake.plans import sales as sales_reports
 from martlake.plans import shipments as shipment_reports
 from martlake.plans import web as web_reports
 from martlake.plans.star import Star
-from martlake.sources import generate
+from martlake.sources import generate, journeys as shopping
 from martlake.sources.catalog import flatten_catalog
 from martlake.schemas import STAR_SPECS
 from martlake.session import materialize, new_work_dir
@@ -105,6 +105,13 @@ def customer_cohort_sales(spark: SparkSession, root: str) -> DataFrame:
 
 # -- order rules and reports -------------------------------------------------
 
+def forecast_product_demand(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2025, 6, 1)) -> DataFrame:
+    """Expected units of each product on each of the 28 days from ``as_of`` on, beside those in fact sold."""
+    star = star_of(spark, root)
+    sales = star.sales_fact.select("product_id", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("sale_date"), "quantity")
+    return forecast.forecast_product_demand(read_raw(spark, root).products, sales, as_of.date())
+
+
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of products bought in one order, with support, confidence and lift."""
     return baskets.products_bought_together(read_raw(spark, root).order_items)
@@ -550,6 +557,12 @@ def gen_web_logs(spark: SparkSession, root: str) -> DataFrame:
     return generate.gen_web_logs(raw.customers, raw.products, SEED)
 
 
+def gen_shopping_journeys(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Web sessions of each customer that lead from view to cart to purchase, with the orders they end in."""
+    raw = read_raw(spark, root)
+    return shopping.gen_shopping_journeys(raw.customers, raw.products, seed)
+
+
 def generate_raw_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Generate the eight raw tables at the scale of the given customers table, check and load them.
 

@@ -50,6 +50,25 @@ def dense_ids(df: DataFrame, order_by: Sequence[Column | str], name: str = "row_
         .drop("_part", "_pos", "_offset")
 
 
+def prefix_sums(df: DataFrame, order_by: Sequence[str], counts: dict[str, Column],
+                partitions: int | None = None) -> DataFrame:
+    """Adds, for each of ``counts``, its sum over all rows before this one in the order of ``order_by``.
+
+    Numbers the children of parents that know how many they have: a child's id is its parent's sum plus its own place,
+    and only the parents are sorted. ``order_by`` must order the rows totally.
+    """
+    tagged = materialize(df.withColumns(counts).repartitionByRange(_partitions(df, partitions), *order_by)
+                         .withColumn("_part", F.spark_partition_id()), "prefix-sums")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy("_part").agg(*[F.sum(c).alias(c) for c in counts]) \
+        .select("_part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}") for c in counts])
+    within = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: bounded by the partition count, safe to broadcast.
+    return tagged.join(F.broadcast(totals), "_part") \
+        .withColumns({c: (F.coalesce(F.sum(c).over(within), F.lit(0)) + F.col(f"_{c}")).cast("long") for c in counts}) \
+        .drop("_part", *[f"_{c}" for c in counts])
+
+
 def fan_out(df: DataFrame, count_col: str, pos_col: str = "pos") -> DataFrame:
     """Lateral expansion: a row with count n becomes n rows with ``pos_col`` 0..n-1.
 

@@ -24,7 +24,7 @@ from martlake.functions.keys import add_seconds
 from martlake.functions.money import fits_money
 from martlake.functions.names import company_name, person_name, session_key, unique_email
 from martlake.operators import rules
-from martlake.operators.relational import broadcast_if_small, dense_ids, fan_out, number_parents, sample_parent
+from martlake.operators.relational import broadcast_if_small, dense_ids, fan_out, number_parents, prefix_sums, sample_parent
 from martlake.sources.catalog import flatten_catalog
 
 
@@ -107,9 +107,13 @@ def price_jitter(df: DataFrame, base_col: str, key: str, seed: int, out: str = "
 
 # -- orders and lines ------------------------------------------------------------
 
-def _line_counts(order_ids: DataFrame, seed: int) -> DataFrame:
-    oid = F.col("order_id")
-    return order_ids.withColumn("_lines", draw_int(_h(seed, "order_items.count", oid), *config.LINES_PER_ORDER))
+def _line_count(seed: int):
+    return draw_int(_h(seed, "order_items.count", F.col("order_id")), *config.LINES_PER_ORDER)
+
+
+def _lines_before(order_ids: DataFrame, seed: int) -> DataFrame:
+    """Adds the number of lines of all orders with smaller ids, from which the lines get their ids."""
+    return prefix_sums(order_ids, ["order_id"], {"_before": _line_count(seed)})
 
 
 def _sellable_products(products: DataFrame) -> tuple[DataFrame, int]:
@@ -122,11 +126,11 @@ def _sellable_products(products: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _draw_lines(order_ids: DataFrame, products: DataFrame, seed: int) -> DataFrame:
-    """(order_id, pos, product_id, quantity, unit_price) for each drawn line."""
+    """(order_id, pos, product_id, quantity, unit_price) for each drawn line, and further columns of ``order_ids``."""
     sellable, n_products = _sellable_products(products)
     if n_products == 0:
         raise ValueError("no product has a usable price")
-    lines = fan_out(_line_counts(order_ids, seed), "_lines", "pos")
+    lines = fan_out(order_ids.withColumn("_lines", _line_count(seed)), "_lines", "pos")
     oid, pos = F.col("order_id"), F.col("pos")
     with_product = sample_parent(lines, sellable.select("product_id", "_ordinal"), "product_id", n_products,
                                  seed, "order_items.product", ["order_id", "pos"])
@@ -134,21 +138,20 @@ def _draw_lines(order_ids: DataFrame, products: DataFrame, seed: int) -> DataFra
     return with_product.join(prices, "product_id").select(
         "order_id", "pos", "product_id",
         draw_int(_h(seed, "order_items.quantity", oid, pos), *config.QUANTITY_PER_LINE).cast("int")
-        .alias("quantity"), "unit_price", "_lines")
+        .alias("quantity"), "unit_price", *[c for c in order_ids.columns if c != "order_id"])
 
 
 def gen_order_items(order_headers: DataFrame, products: DataFrame, seed: int) -> DataFrame:
     """1-4 lines per distinct order with a random sellable product, quantity and its price.
 
-    order_item_id runs 1..N by order_id, then line position (see ``dense_ids``).
+    order_item_id runs 1..N by order_id, then line position.
     """
     orders = distinct_ids(order_headers, "order_id")
-    return number_lines(_draw_lines(orders, products, seed))
+    return number_lines(_draw_lines(_lines_before(orders, seed), products, seed))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    numbered = dense_ids(lines, ["order_id", "pos"], "order_item_id")
-    return numbered.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
+    return lines.select((F.col("_before") + F.col("pos") + 1).alias("order_item_id"), "order_id", "product_id", "quantity", "unit_price")
 
 
 def channel_store(orders: DataFrame, stores_num: DataFrame, n_stores: int, seed: int) -> DataFrame:
@@ -206,7 +209,7 @@ def gen_orders(spark: SparkSession, customers: DataFrame, stores: DataFrame, pro
     joined back.
     """
     headers = _order_headers(spark, customers, stores, n, seed)
-    return with_totals(headers, _draw_lines(headers.select("order_id"), products, seed))
+    return with_totals(headers, _draw_lines(id_range(spark, n, "order_id"), products, seed))
 
 
 def with_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -280,26 +283,24 @@ def event_time(h, session_start):
 def gen_web_logs(customers: DataFrame, products: DataFrame, seed: int) -> DataFrame:
     """1-5 events per session, each with a product, an action and a time within the hour.
 
-    web_log_id runs 1..N by customer, session number and event position (see ``dense_ids``).
+    web_log_id runs 1..N by customer, session number and event position.
     """
     sessions = gen_sessions(customers, seed)
     cid, sn = F.col("customer_id"), F.col("session_number")
     counted = sessions.withColumn("_events", draw_int(_h(seed, "web_logs.count", cid, sn),
                                                       *config.EVENTS_PER_SESSION))
-    events = fan_out(counted, "_events", "pos")
+    events = fan_out(prefix_sums(counted, ["customer_id", "session_number"], {"_before": F.col("_events")}), "_events", "pos")
     products_num, n_products = number_parents(products, "product_id")
     if n_products == 0:
         raise ValueError("web events need at least one product")
     with_product = sample_parent(events, products_num, "product_id", n_products, seed, "web_logs.product",
                                  ["customer_id", "session_number", "pos"])
     pos = F.col("pos")
-    drawn = with_product.select(
-        "customer_id", "session_number", "pos", "product_id",
+    return with_product.select(
+        (F.col("_before") + pos + 1).alias("web_log_id"), "customer_id", "product_id",
         event_time(_h(seed, "web_logs.minutes", cid, sn, pos), F.col("session_start")).alias("view_date"),
         draw_choice(_h(seed, "web_logs.action", cid, sn, pos), config.WEB_ACTIONS).alias("action"),
         "session_id")
-    numbered = dense_ids(drawn, ["customer_id", "session_number", "pos"], "web_log_id")
-    return numbered.select("web_log_id", "customer_id", "product_id", "view_date", "action", "session_id")
 
 
 # -- a whole dataset ---------------------------------------------------------------------
@@ -323,7 +324,7 @@ def generate_raw_tables(spark: SparkSession, catalog: DataFrame, cfg: config.Gen
     stores = stage("stores", gen_stores(id_range(spark, cfg.n_stores(), "store_id"), seed))
     products = stage("products", gen_products(spark, catalog, cfg.n_products(), seed))
     headers = _order_headers(spark, customers, stores, cfg.n_orders(), seed)
-    lines = stage("_lines", _draw_lines(headers.select("order_id"), products, seed))
+    lines = stage("_lines", _draw_lines(_lines_before(id_range(spark, cfg.n_orders(), "order_id"), seed), products, seed))
     orders = stage("_orders", with_totals(headers, lines))
     items = stage("order_items", number_lines(lines).drop("unit_price"))
     return {
