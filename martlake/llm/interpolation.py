@@ -5,9 +5,10 @@ words, and an even share for every word and one unknown. The mixture weights
 depend on how often the previous word was seen, and are learned by expectation-
 maximisation on counts from which the predicted occurrence is deleted.
 
-Texts are scored in chunks. Each chunk asks for the corpus counts of its n-grams;
+Texts are counted in chunks. Each chunk asks for the corpus counts of its n-grams;
 n-grams that occur in no other chunk need no answer, as the chunk can count them
 itself. So counts are exact, grow with the corpus, and no task holds all of them.
+The counts at every token are stored, and both learning and scoring read them there.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from martlake.llm.text import id_share, lower_words, table
 from martlake.session import materialize
 
-CHUNK_CHARS = 12_000_000
+CHUNK_CHARS = 6_000_000
 EM_ROUNDS = 60
 _BINS = 4  # probabilities are binned to a quarter of a power of two for learning the weights
 _MAX_SEEN = 500_000
@@ -53,15 +54,14 @@ class Chunk:
         pairs = (before * _MIX ^ (words + (before >> np.uint64(31)))) * _MIX | np.uint64(1)
         self.words, self.word_at = np.unique(words, return_inverse=True)
         self.pairs, self.pair_at = np.unique(pairs, return_inverse=True)
-        self.before_at = np.roll(self.word_at, 1)
 
     def own(self) -> tuple[np.ndarray, np.ndarray]:
         """How often each distinct word and pair occurs in the training texts."""
         return (np.bincount(self.word_at[self.trains], minlength=len(self.words)),
                 np.bincount(self.pair_at[self.trains], minlength=len(self.pairs)))
 
-    def counts(self, grams: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Corpus counts at every token: of the word, of the word before and of the pair."""
+    def counts(self, grams: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Corpus counts at every token: of the word, and of the pair with the word before."""
         order = np.argsort(grams)
         grams, totals, found = grams[order], totals[order], []
         for names, own in zip((self.words, self.pairs), self.own()):
@@ -69,7 +69,7 @@ class Chunk:
                 at = np.minimum(np.searchsorted(grams, names), len(grams) - 1)
                 own = np.where(grams[at] == names, totals[at], own)
             found.append(own)
-        return found[0][self.word_at], found[0][self.before_at], found[1][self.pair_at]
+        return found[0][self.word_at], found[1][self.pair_at]
 
 
 def _buckets(contexts: np.ndarray) -> np.ndarray:
@@ -100,6 +100,29 @@ def learn_weights(bins: pd.DataFrame, vocabulary: int) -> np.ndarray:
     return weights
 
 
+def _stored(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stored counts of some texts: of each word, of the word before it and of the pair."""
+    word, pair = (np.concatenate(part[c].tolist()).astype(np.int64) for c in ("words", "pairs"))
+    return word, np.roll(word, 1), pair  # each text ends like the last, and its first word follows such an end
+
+
+def _chunks(rows: DataFrame) -> Column:
+    """A chunk number for each document. Chunks are ranges of ids with about ``CHUNK_CHARS`` characters each."""
+    size = F.coalesce(F.length("text"), F.lit(0))
+    chunks = int((rows.agg(F.sum(size)).first()[0] or 0) // CHUNK_CHARS) + 1
+    # An id counts once for each thousandth of a chunk that its text fills; what is left of that counts by chance.
+    times = F.floor(size / (CHUNK_CHARS / 1000) + F.pmod(F.xxhash64("doc_id"), F.lit(1000)) / 1000).cast("int")
+    weighted = rows.select("doc_id", times.alias("times")).filter("times > 0") \
+        .select("doc_id", F.explode(F.sequence(F.lit(1), "times")))
+    cuts = weighted.approxQuantile("doc_id", [i / chunks for i in range(1, chunks)], 0.1 / chunks) if chunks > 1 else []
+
+    @F.pandas_udf("int")
+    def chunk_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, ids.fillna(0).to_numpy(dtype="float64")), dtype="int32")
+
+    return chunk_of("doc_id")
+
+
 def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     """Log10 probabilities of the texts of ``docs`` (doc_id, text, ...) under a model of those where ``trains`` holds.
 
@@ -109,14 +132,7 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     and those without an id; a NULL ``trains`` counts as false.
     """
     rows = docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains"))
-    chunks = int((docs.agg(F.sum(F.length("text"))).first()[0] or 0) // CHUNK_CHARS) + 1
-    cuts = docs.approxQuantile("doc_id", [i / chunks for i in range(1, chunks)], 0.1 / chunks) if chunks > 1 else []
-
-    @F.pandas_udf("int")
-    def chunk_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, ids.fillna(0).to_numpy(dtype="float64")), dtype="int32")
-
-    placed = rows.withColumn("chunk", chunk_of("doc_id"))
+    placed = rows.withColumn("chunk", _chunks(rows))
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _Hashes()
@@ -135,37 +151,48 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     known = answers.filter("names").agg(F.count(F.lit(1)), F.sum("total")).first()
     vocabulary, tokens = known[0], known[1] or 0
 
-    def bin_shares(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    number = "int" if tokens < 2 ** 31 else "long"
+
+    def count(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(right):
-            return pd.DataFrame({"bucket": [], "pair": [], "word": [], "n": []}, dtype="int64")
+            return pd.DataFrame(columns=["doc_id", "trains", "words", "pairs"])
         made = Chunk(right["text"].tolist(), right["trains"].to_numpy(dtype=bool), _Hashes())
-        found = made.counts(left["gram"].to_numpy().view(np.uint64), left["total"].to_numpy())
-        word, before, pair = (x[made.trains] - 1 for x in found)  # without the occurrence itself
-        with np.errstate(divide="ignore"):
-            binned = [np.where(x > 0, np.round(np.log2(x) * _BINS), 1) for x in _shares(word, before, pair, tokens - 1)]
-        return pd.DataFrame({"bucket": _buckets(before), "pair": binned[0], "word": binned[1]}, dtype="int64") \
-            .groupby(["bucket", "pair", "word"]).size().reset_index(name="n")
-
-    bins = answers.groupBy("chunk").cogroup(placed.filter("trains").groupBy("chunk")) \
-        .applyInPandas(bin_shares, "bucket long, pair long, word long, n long") \
+        ends = np.cumsum(made.sizes)[:-1]
+        word, pair = made.counts(left["gram"].to_numpy().view(np.uint64), left["total"].to_numpy())
+        return pd.DataFrame({"doc_id": right["doc_id"], "trains": right["trains"],
+                             "words": np.split(word, ends), "pairs": np.split(pair, ends)})
+
+    counted = materialize(answers.drop("names").groupBy("chunk").cogroup(placed.groupBy("chunk")).applyInPandas(
+        count, f"doc_id long, trains boolean, words array<{number}>, pairs array<{number}>"), "token-counts")
+
+    def bin_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in batches:
+            if len(part):
+                word, before, pair = (x - 1 for x in _stored(part))  # without the occurrence itself
+                with np.errstate(divide="ignore"):
+                    binned = [np.where(x > 0, np.round(np.log2(x) * _BINS), 1) for x in _shares(word, before, pair, tokens - 1)]
+                yield pd.DataFrame({"bucket": _buckets(before), "pair": binned[0], "word": binned[1]}, dtype="int64") \
+                    .groupby(["bucket", "pair", "word"]).size().reset_index(name="n")
+
+    bins = counted.filter("trains").select("words", "pairs") \
+        .mapInPandas(bin_shares, "bucket long, pair long, word long, n long") \
         .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()  # bounded by the number of bins
     weights = learn_weights(bins, vocabulary)
 
-    def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if not len(right):
-            return pd.DataFrame(columns=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-        made = Chunk(right["text"].tolist(), right["trains"].to_numpy(dtype=bool), _Hashes())
-        word, before, pair = made.counts(left["gram"].to_numpy().view(np.uint64), left["total"].to_numpy())
-        after, alone = _shares(word, before, pair, tokens)
-        mix = weights[_buckets(before)]
-        chance = mix[:, 0] * after + mix[:, 1] * alone + mix[:, 2] / (vocabulary + 1)
-        starts = np.cumsum(made.sizes) - made.sizes
-        total = lambda x: np.add.reduceat(x, starts)
-        return pd.DataFrame({"doc_id": right["doc_id"], "n_tokens": made.sizes, "n_known": total((word > 0).astype(np.int64)),
-                             "base_score": total(np.log10((word + 1) / (tokens + vocabulary + 1))), "score": total(np.log10(chance))})
-
-    return answers.groupBy("chunk").cogroup(placed.groupBy("chunk")) \
-        .applyInPandas(score, "doc_id long, n_tokens long, n_known long, base_score double, score double") \
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in batches:
+            if len(part):
+                word, before, pair = _stored(part)
+                after, alone = _shares(word, before, pair, tokens)
+                mix = weights[_buckets(before)]
+                chance = mix[:, 0] * after + mix[:, 1] * alone + mix[:, 2] / (vocabulary + 1)
+                sizes = part["words"].map(len).to_numpy()
+                total = lambda x: np.add.reduceat(x, np.cumsum(sizes) - sizes)
+                yield pd.DataFrame({"doc_id": part["doc_id"], "n_tokens": sizes, "n_known": total((word > 0).astype(np.int64)),
+                                    "base_score": total(np.log10((word + 1) / (tokens + vocabulary + 1))), "score": total(np.log10(chance))})
+
+    return counted.select("doc_id", "words", "pairs") \
+        .mapInPandas(score, "doc_id long, n_tokens long, n_known long, base_score double, score double") \
         .withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -194,6 +196,44 @@ def test_language_model_prefers_seen_pairs(spark):
     assert base / tokens < -2 and model / tokens > -1
 
 
+def _scored_plainly(texts, trains):
+    """(n_tokens, n_known, train_tokens, base_score, score) of each text, token by token and without bins or chunks."""
+    split = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ""] for t in texts]
+    chains = [list(zip(["", *words], words)) for words in split]
+    word, pair = Counter(), Counter()
+    for chain, own in zip(chains, trains):
+        word.update(w for _, w in chain if own)
+        pair.update(chain if own else ())
+    n, v = sum(word.values()), len(word)
+    parts = lambda x, less: [(pair[x] - less) / max(word[x[0]] - less, 1), (word[x[1]] - less) / (n - less), 1 / (v + 1)]
+    bucket = lambda x, less: int(math.log2(word[x[0]] - less + 1))
+    seen = [(bucket(x, 1), parts(x, 1)) for chain, own in zip(chains, trains) if own for x in chain]
+    mix = defaultdict(lambda: [1 / 3] * 3, {0: [0, 1 / 3, 1 / 3]})
+    for _ in range(interpolation.EM_ROUNDS):
+        sums = defaultdict(lambda: [0, 0.5, 0.5])
+        for k, shares in seen:
+            claims = [a * b for a, b in zip(mix[k], shares)]
+            sums[k] = [a + b / sum(claims) for a, b in zip(sums[k], claims)]
+        mix = defaultdict(lambda: [0, 0.5, 0.5], {k: [x / sum(s) for x in s] for k, s in sums.items()})
+    return [(len(c), sum(word[w] > 0 for _, w in c), n, sum(math.log10((word[w] + 1) / (n + v + 1)) for _, w in c),
+             sum(math.log10(sum(a * b for a, b in zip(mix[bucket(x, 0)], parts(x, 0)))) for x in c)) for c in chains]
+
+
+@pytest.mark.parametrize("chunk", [5_000, 6_000_000])
+def test_language_model_equals_brute_force(spark, monkeypatch, chunk):
+    monkeypatch.setattr(interpolation, "CHUNK_CHARS", chunk)
+    rng = random.Random(19)
+    common = WORDS[:12]
+    texts = [" ".join(rng.choice(common if rng.random() < 0.7 else WORDS) for _ in range(rng.choice([1, 30, 200]))) for _ in range(60)]
+    texts += [" ".join(_text(rng, 3000)), None, "", " \t", "Never SEEN\u00a0words \x0b\u00c4 b", texts[0]]
+    trains = [i % 7 != 2 and i != 64 for i in range(len(texts))]
+    found = interpolation.score_texts(_docs(spark, texts), (F.col("doc_id") % 7 != 2) & (F.col("doc_id") != 64)).collect()
+    rows = {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in found}
+    for i, expected in enumerate(_scored_plainly(texts, trains)):
+        assert rows[i][:3] == expected[:3]
+        assert rows[i][3] == pytest.approx(expected[3]) and rows[i][4] == pytest.approx(expected[4], rel=0.02)
+
+
 def test_language_model_weighs_all_texts_alike(spark, monkeypatch):
     monkeypatch.setattr(interpolation, "CHUNK_CHARS", 20_000)
     rng = random.Random(17)
