@@ -13,7 +13,7 @@ The counts at every token are stored, and both learning and scoring read them th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from martlake.llm.text import id_share, lower_words, table
 from martlake.session import materialize
 
-CHUNK_CHARS = 6_000_000
+CHUNK_CHARS = 3_000_000
+TOKENS_AT_ONCE = 500_000  # of the stored counts that a task computes with; a longer text is taken whole
 EM_ROUNDS = 60
 _BINS = 4  # probabilities are binned to a quarter of a power of two for learning the weights
-_MAX_SEEN = 500_000
+_MAX_SEEN = 250_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _END = np.uint64(2)  # stands for the end of a text, and for what comes before its first word
 
@@ -100,14 +101,16 @@ def learn_weights(bins: pd.DataFrame, vocabulary: int) -> np.ndarray:
     return weights
 
 
-def _stored(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stored counts of some texts: of each word, of the word before it and of the pair."""
-    word, pair = (np.concatenate(part[c].tolist()).astype(np.int64) for c in ("words", "pairs"))
-    return word, np.roll(word, 1), pair  # each text ends like the last, and its first word follows such an end
+def _stored(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some texts at a time with their stored counts: of each word, of the word before it and of the pair."""
+    for batch in batches:
+        for _, part in batch.groupby(batch["words"].map(len).cumsum() // TOKENS_AT_ONCE):
+            word, pair = (np.concatenate(part[c].tolist()).astype(np.int64) for c in ("words", "pairs"))
+            yield part, word, np.roll(word, 1), pair  # all texts end alike, and each first word follows such an end
 
 
-def _chunks(rows: DataFrame) -> Column:
-    """A chunk number for each document. Chunks are ranges of ids with about ``CHUNK_CHARS`` characters each."""
+def _chunks(rows: DataFrame) -> Callable[[pd.Series], np.ndarray]:
+    """Gives ids the number of their chunk. Chunks are ranges of ids with about ``CHUNK_CHARS`` characters each."""
     size = F.coalesce(F.length("text"), F.lit(0))
     chunks = int((rows.agg(F.sum(size)).first()[0] or 0) // CHUNK_CHARS) + 1
     # An id counts once for each thousandth of a chunk that its text fills; what is left of that counts by chance.
@@ -115,12 +118,7 @@ def _chunks(rows: DataFrame) -> Column:
     weighted = rows.select("doc_id", times.alias("times")).filter("times > 0") \
         .select("doc_id", F.explode(F.sequence(F.lit(1), "times")))
     cuts = weighted.approxQuantile("doc_id", [i / chunks for i in range(1, chunks)], 0.1 / chunks) if chunks > 1 else []
-
-    @F.pandas_udf("int")
-    def chunk_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, ids.fillna(0).to_numpy(dtype="float64")), dtype="int32")
-
-    return chunk_of("doc_id")
+    return lambda ids: np.searchsorted(cuts, ids.fillna(0).to_numpy(dtype="float64")).astype(np.int32)
 
 
 def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
@@ -132,18 +130,18 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     and those without an id; a NULL ``trains`` counts as false.
     """
     rows = docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains"))
-    placed = rows.withColumn("chunk", _chunks(rows))
+    chunk_of = _chunks(rows)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _Hashes()
         for batch in batches:
-            for chunk, part in batch.groupby("chunk"):
+            for chunk, part in batch.groupby(chunk_of(batch["doc_id"])):
                 made = Chunk(part["text"].tolist(), part["trains"].to_numpy(dtype=bool), hashes)
                 for grams, own in zip((made.words, made.pairs), made.own()):
                     yield pd.DataFrame({"gram": grams.view(np.int64), "chunk": np.int32(chunk), "n": own.astype(np.int32)})
 
     gram = Window.partitionBy("gram")
-    asked = placed.mapInPandas(ask, "gram long, chunk int, n int") \
+    asked = rows.mapInPandas(ask, "gram long, chunk int, n int") \
         .withColumn("total", F.sum("n").over(gram)).withColumn("place", F.row_number().over(gram.orderBy("chunk")))
     # The first row of each word also serves to count the vocabulary and all tokens.
     names = (F.col("gram") % 2 == 0) & (F.col("place") == 1) & (F.col("total") > 0)
@@ -162,17 +160,17 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
         return pd.DataFrame({"doc_id": right["doc_id"], "trains": right["trains"],
                              "words": np.split(word, ends), "pairs": np.split(pair, ends)})
 
+    placed = rows.withColumn("chunk", F.pandas_udf(lambda ids: pd.Series(chunk_of(ids)), "int")("doc_id"))
     counted = materialize(answers.drop("names").groupBy("chunk").cogroup(placed.groupBy("chunk")).applyInPandas(
         count, f"doc_id long, trains boolean, words array<{number}>, pairs array<{number}>"), "token-counts")
 
     def bin_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in batches:
-            if len(part):
-                word, before, pair = (x - 1 for x in _stored(part))  # without the occurrence itself
-                with np.errstate(divide="ignore"):
-                    binned = [np.where(x > 0, np.round(np.log2(x) * _BINS), 1) for x in _shares(word, before, pair, tokens - 1)]
-                yield pd.DataFrame({"bucket": _buckets(before), "pair": binned[0], "word": binned[1]}, dtype="int64") \
-                    .groupby(["bucket", "pair", "word"]).size().reset_index(name="n")
+        for _, *counts in _stored(batches):
+            word, before, pair = (x - 1 for x in counts)  # without the occurrence itself
+            with np.errstate(divide="ignore"):
+                binned = [np.where(x > 0, np.round(np.log2(x) * _BINS), 1) for x in _shares(word, before, pair, tokens - 1)]
+            yield pd.DataFrame({"bucket": _buckets(before), "pair": binned[0], "word": binned[1]}, dtype="int64") \
+                .groupby(["bucket", "pair", "word"]).size().reset_index(name="n")
 
     bins = counted.filter("trains").select("words", "pairs") \
         .mapInPandas(bin_shares, "bucket long, pair long, word long, n long") \
@@ -180,16 +178,14 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     weights = learn_weights(bins, vocabulary)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in batches:
-            if len(part):
-                word, before, pair = _stored(part)
-                after, alone = _shares(word, before, pair, tokens)
-                mix = weights[_buckets(before)]
-                chance = mix[:, 0] * after + mix[:, 1] * alone + mix[:, 2] / (vocabulary + 1)
-                sizes = part["words"].map(len).to_numpy()
-                total = lambda x: np.add.reduceat(x, np.cumsum(sizes) - sizes)
-                yield pd.DataFrame({"doc_id": part["doc_id"], "n_tokens": sizes, "n_known": total((word > 0).astype(np.int64)),
-                                    "base_score": total(np.log10((word + 1) / (tokens + vocabulary + 1))), "score": total(np.log10(chance))})
+        for part, word, before, pair in _stored(batches):
+            after, alone = _shares(word, before, pair, tokens)
+            mix = weights[_buckets(before)]
+            chance = mix[:, 0] * after + mix[:, 1] * alone + mix[:, 2] / (vocabulary + 1)
+            sizes = part["words"].map(len).to_numpy()
+            total = lambda x: np.add.reduceat(x, np.cumsum(sizes) - sizes)
+            yield pd.DataFrame({"doc_id": part["doc_id"], "n_tokens": sizes, "n_known": total((word > 0).astype(np.int64)),
+                                "base_score": total(np.log10((word + 1) / (tokens + vocabulary + 1))), "score": total(np.log10(chance))})
 
     return counted.select("doc_id", "words", "pairs") \
         .mapInPandas(score, "doc_id long, n_tokens long, n_known long, base_score double, score double") \
