@@ -34,13 +34,11 @@ WEB_ACTIONS = ["view", "add_to_cart", "remove_from_cart", "search", "purchase"]
 OUT_OF_STOCK = "out_of_stock"
 LOW_STOCK = "low_stock"
 ACTIVE = "active"
-STOCK_STATUSES = [ACTIVE, LOW_STOCK, OUT_OF_STOCK]
 
 # Derived shipment statuses.
 PENDING = "pending"
 IN_TRANSIT = "in_transit"
 DELIVERED = "delivered"
-SHIPMENT_STATUSES = [DELIVERED, IN_TRANSIT, PENDING]
 
 # Time windows of generated data (inclusive bounds).
 STORE_OPEN_START = dt.date(2019, 1, 1)
@@ -89,7 +87,7 @@ MONEY_LIMIT = 100_000_000
 
 @dataclass(frozen=True)
 class GenerationConfig:
-    """Sizes and seed of a generated dataset; ``scale`` multiplies every count."""
+    """Sizes and seed of a generated dataset; ``scale`` multiplies every count but that of stores."""
 
     seed: int = 42
     scale: float = 1.0

@@ -25,7 +25,7 @@ DEFAULT_CONF = {
 
 # Settings for large clusters (hundreds of executors, tens of terabytes). Shuffle
 # partitions start high and adaptive execution coalesces them towards the
-# advisory size, so a partition fits an executor's memory at any scale; skewed
+# advisory size; with much more than some tens of terabytes, raise them; skewed
 # partitions of joins (a hot product, a hot customer) are split; the broadcast
 # threshold is the measured-size check every broadcast join passes through;
 # scans split files into 256 MB tasks; streaming state lives in RocksDB.
