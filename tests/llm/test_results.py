@@ -109,6 +109,17 @@ def test_short_lines_with_one_typo_are_similar(spark):
     assert len({r.doc_id for r in found if r.doc_id >= 60}) >= 54
 
 
+def test_unlike_lines_of_the_same_words_are_not_compared(spark, monkeypatch):
+    rng, written, write = random.Random(21), {}, line_dedup.materialize
+    monkeypatch.setattr(line_dedup, "materialize", lambda df, purpose: written.setdefault(purpose, write(df, purpose)))
+    lines = [_text(rng, 40) for _ in range(300)]
+    lines = [" ".join(WORDS[WORDS.index(w) % 60] for w in x) for x in lines]
+    typos = [x[:50] + "#" + x[51:150] + "#" + x[151:] for x in lines[:30]]  # made-up typos
+    found = line_dedup.line_classes(_docs(spark, lines + typos)).filter("not kept").collect()
+    assert {(r.doc_id, r.kept_doc_id) for r in found} == {(300 + i, i) for i in range(30)}
+    assert written["line-members"].select("a").distinct().count() < 120
+
+
 def test_signatures_rule_out_few_similar_lines(spark):
     rng, rows = random.Random(12), []
     for i in range(900):
