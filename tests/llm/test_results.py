@@ -136,6 +136,29 @@ def test_signatures_rule_out_few_similar_lines(spark):
     assert sum(may[i] for i in unlike) <= 0.05 * len(unlike) and len(unlike) > 100
 
 
+def test_lines_that_share_a_passage_are_told_apart_before_their_sets_are_built(spark, monkeypatch):
+    rng, written, write = random.Random(22), [], line_dedup.materialize
+    monkeypatch.setattr(line_dedup, "materialize", lambda df, purpose: written.append((purpose, write(df, purpose))) or written[-1][1])
+    passage = _text(rng, 60)
+    lines = [" ".join(_text(rng, 12) + passage + _text(rng, 12)) for _ in range(120)]
+    typos = [x[:20] + "#" + x[21:] for x in lines[:20]]  # made-up typos
+    found = line_dedup.line_classes(_docs(spark, lines + typos)).filter("not kept").collect()
+    assert {(r.doc_id, r.kept_doc_id) for r in found} == {(120 + i, i) for i in range(20)}
+    assert [df for purpose, df in written if purpose == "line-pairs"][1].count() < 200
+
+
+def test_parity_sketches_rule_out_no_similar_lines(spark):
+    rng = random.Random(23)
+    texts = ["".join(rng.choices("abcdefgh ", k=rng.choice([5, 40, 300, 3000]))) for _ in range(60)]
+    texts += [t[:len(t) // 2] + "#" * rng.choice([1, len(t) // 12 + 1]) + t[len(t) // 2:] for t in texts]  # made-up edits
+    sketches = line_dedup._parities(spark.createDataFrame(list(enumerate(texts)), "line long, text string"))
+    of = lambda name: sketches.select(*[F.col(c).alias(f"{name}_{c}") for c in sketches.columns])
+    close = {tuple(r) for r in of("a").crossJoin(of("b")).filter(line_dedup._close("a", "b", 0.8)).select("a_line", "b_line").collect()}
+    sets = [{t[i:i + 5] for i in range(max(len(t) - 4, 1))} for t in texts]
+    alike = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if len(a & b) >= 0.8 * len(a | b)}
+    assert alike <= close and len(alike) > 150
+
+
 def test_similar_lines_of_documents_equal_brute_force(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
     lines = sorted({x for r in docs.collect() for x in (r.text or "").split("\n") if x.strip() and max(x) < "\u2e80"})
