@@ -20,6 +20,15 @@ from martlake.functions.keys import add_days, ntz_literal
 from martlake.functions.money import to_money
 
 
+def distinct_events(web_logs: DataFrame) -> DataFrame:
+    """Web events without resent copies: one row per ``web_log_id``.
+
+    Few events are resent, so they are dealt by id first: looking for copies in
+    what each task has read would sort all of it in memory and drop next to nothing.
+    """
+    return web_logs.repartition("web_log_id").dropDuplicates(["web_log_id"])
+
+
 def distinct_lines(items: DataFrame) -> DataFrame:
     """Order lines counted once per ``order_item_id``: resent copies collapse."""
     return items.dropDuplicates(["order_item_id"])

@@ -135,7 +135,7 @@ def shipments_fact(shipments: DataFrame, headers: DataFrame,
 
 def web_activity_fact(web_logs: DataFrame) -> DataFrame:
     """One row per distinct web_log_id; equal events with different ids both stay."""
-    return web_logs.dropDuplicates(["web_log_id"]).select(
+    return rules.distinct_events(web_logs).select(
         F.col("web_log_id").alias("web_activity_id"), date_key("view_date").alias("date_id"),
         "customer_id", "product_id", "action", "session_id")
 

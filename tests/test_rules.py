@@ -85,3 +85,12 @@ def test_shipment_status_as_of_july_first(spark):
     assert (out[5]["status"], out[5]["shipment_date"]) == ("pending", day("2025-07-01"))
     for sid in (6, 7):  # NULL order date, unknown order
         assert out[sid]["status"] is None and out[sid]["shipment_date"] is None
+
+
+def test_events_are_dealt_by_id_before_copies_are_dropped(spark, capsys):
+    rows = [(1, "view"), (2, "view"), (1, "view"), (3, "purchase")]
+    events = rules.distinct_events(spark.createDataFrame(rows, "web_log_id long, action string"))
+    assert sorted(map(tuple, events.collect())) == [(1, "view"), (2, "view"), (3, "purchase")]
+    capsys.readouterr()
+    events.explain()
+    assert "Aggregate" not in capsys.readouterr().out.split("Exchange")[-1]
