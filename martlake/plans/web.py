@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martlake import config
 from martlake.functions.keys import date_key, epoch_micros
+from martlake.operators.rules import distinct_events
 from martlake.plans.reports import count_where, restrict_keys
 from martlake.plans.star import WEB_ACTIVITY_FACT_SQL
 
@@ -42,7 +43,7 @@ def session_summary(web_logs: DataFrame) -> DataFrame:
     which first groups by (session, value), so a huge session is spread over
     many tasks before its final single-row merge.
     """
-    events = web_logs.dropDuplicates(["web_log_id"]).filter(F.col("session_id").isNotNull())
+    events = distinct_events(web_logs).filter(F.col("session_id").isNotNull())
     agg = events.groupBy("session_id").agg(
         F.min("customer_id").alias("customer_id"), F.countDistinct("customer_id").alias("customers"),
         F.count(F.lit(1)).alias("events"), F.countDistinct("product_id").alias("products"),
