@@ -194,6 +194,27 @@ def test_passages_within_edited_copies(spark):
     assert found[0].first_word <= 153 and found[0].last_word >= 206 and found[0].similarity >= 0.8
 
 
+def test_passages_of_edited_copies_are_linked_whichever_comes_first(spark):
+    rng, texts, families = random.Random(15), {}, 60
+    for i in range(families):  # made-up edits: two copies of a text with two other words each, which are not alike
+        original = _text(rng, 110)
+        copies = [[f"changed{i}" if at in places else w for at, w in enumerate(original)] for places in ((20, 45), (65, 90))]
+        for place, text in zip(rng.sample(range(3), 3), [original, *copies]):
+            texts[i + place * families] = " ".join(_text(rng, 20) + text + _text(rng, 20))
+    found = passages.repeated_passages(_docs(spark, [texts[i] for i in range(len(texts))])).select("doc_id", "other_doc_id").collect()
+    assert all(a % families == b % families and a > b for a, b in found)
+    joined = _classes(len(texts), lambda i, j: (i, j) in {*found})
+    assert sum(joined[i] == i % families for i in range(len(texts))) >= 0.97 * len(texts)
+
+
+def test_whole_copies_are_linked_to_the_first(spark):
+    rng = random.Random(16)
+    text, short = " ".join(_text(rng, 70)), " ".join(_text(rng, 20))
+    longer = text + " " + " ".join(_text(rng, 30))
+    found = passages.repeated_passages(_docs(spark, [short, text, text, short, longer, text])).collect()
+    assert sorted(tuple(r) for r in found) == [(i, 0, 69, 1, 0, 69, 1.0) for i in (2, 4, 5)]
+
+
 def test_dense_stretches_equal_brute_force():
     rng = np.random.default_rng(14)
     for _ in range(200):
