@@ -213,6 +213,8 @@ def test_whole_copies_are_linked_to_the_first(spark):
     longer = text + " " + " ".join(_text(rng, 30))
     found = passages.repeated_passages(_docs(spark, [short, text, text, short, longer, text])).collect()
     assert sorted(tuple(r) for r in found) == [(i, 0, 69, 1, 0, 69, 1.0) for i in (2, 4, 5)]
+    found = passages.repeated_passages(_docs(spark, [text, longer, longer])).select("doc_id", "other_doc_id", "last_word").collect()
+    assert sorted(tuple(r) for r in found) == [(1, 0, 69), (2, 0, 69), (2, 1, 99)]
 
 
 def test_dense_stretches_equal_brute_force():
