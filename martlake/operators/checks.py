@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlake.functions.money import fits_money
+from martlake.operators.relational import broadcast_if_small
 from martlake.schemas import INPUT_SPECS, TableSpec
+from martlake.session import materialize
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -108,37 +110,45 @@ def check_all_type_bounds(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([f for f in frames if f is not None])
 
 
+def broken_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Primary keys that repeat and foreign keys without a parent: (table_name, column_name, value), each once."""
+    columns = ["table_name", "column_name", "value"]
+    frames = [check_primary_key(tables[n], n, s.primary_key).filter(F.col("key_value").isNotNull())
+              .select("table_name", F.lit(s.primary_key).alias("column_name"), F.col("key_value").alias("value"))
+              for n, s in INPUT_SPECS.items()]
+    return _union([*frames, check_foreign_keys(tables).select(*columns)])
+
+
+def mark_values(df: DataFrame, column: str, values: DataFrame, n_values: int) -> DataFrame:
+    """Adds the boolean ``_marked``: whether ``column`` is among ``values``, ``n_values`` rows of one column without repeats."""
+    if not n_values:
+        return df.withColumn("_marked", F.lit(False))
+    listed = broadcast_if_small(values.toDF("_value"), n_values).withColumn("_marked", F.lit(True))
+    return df.join(listed, F.col(column) == F.col("_value"), "left").drop("_value") \
+        .withColumn("_marked", F.coalesce("_marked", F.lit(False)))
+
+
 def flag_bad_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Each raw table with a boolean ``_bad``: the row breaks at least one rule.
 
-    Repeated keys and emails and parent key sets are aggregated first and
-    joined back; these joins never multiply rows because their right sides are
-    distinct on the join key.
+    Broken keys and repeated emails are found by aggregating the key columns
+    alone and are stored. Usually they are few, so that their rows are marked
+    by a broadcast instead of shuffling whole tables.
     """
+    broken = materialize(broken_keys(tables), "broken-keys")
+    counts = {(r.table_name, r.column_name): r["count"] for r in broken.groupBy("table_name", "column_name").count().collect()}
     out = {}
     for name, spec in INPUT_SPECS.items():
-        df = tables[name]
-        conds: list[Column] = [F.col(c).isNull() for c in spec.required()]
-        conds += [cond for _, cond in bound_violations(spec)]
-        pk = spec.primary_key
-        dup_keys = (df.groupBy(pk).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-                    .select(pk, F.lit(True).alias("_dup_pk")))
-        df = df.join(dup_keys, pk, "left")
-        conds.append(F.coalesce(F.col("_dup_pk"), F.lit(False)))
-        for col in spec.unique:
-            dup = (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-                   .filter(F.col("_n") > 1).select(col, F.lit(True).alias(f"_dup_{col}")))
-            df = df.join(dup, col, "left")
-            conds.append(F.coalesce(F.col(f"_dup_{col}"), F.lit(False)))
-        for i, fk in enumerate(spec.foreign_keys):
-            # Orphan values are found on distinct child values, then flagged back.
-            values = df.select(fk.column).filter(F.col(fk.column).isNotNull()).distinct()
-            parent = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
-            orphans = values.join(parent, fk.column, "left_anti").withColumn(f"_orphan_{i}", F.lit(True))
-            df = df.join(orphans, fk.column, "left")
-            conds.append(F.coalesce(F.col(f"_orphan_{i}"), F.lit(False)))
-        bad = reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in conds])
-        out[name] = df.withColumn("_bad", bad)
+        rules = [F.col(c).isNull() for c in spec.required()] + [cond for _, cond in bound_violations(spec)]
+        df = tables[name].withColumn("_bad", reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in rules]))
+        found = [(c, broken.filter((F.col("table_name") == name) & (F.col("column_name") == c)).select("value"), counts.get((name, c), 0))
+                 for c in (spec.primary_key, *(fk.column for fk in spec.foreign_keys))]
+        for c in spec.unique:
+            repeated = materialize(check_unique(tables[name], c).select(c), f"repeated-{c}")
+            found.append((c, repeated, repeated.count()))
+        for column, values, n in found:
+            df = mark_values(df, column, values, n).withColumn("_bad", F.col("_bad") | F.col("_marked")).drop("_marked")
+        out[name] = df
     return out
 
 

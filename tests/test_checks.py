@@ -71,3 +71,18 @@ def test_star_constraints_find_planted_faults(spark):
         ("sales_fact", "order_id", "not_null"): 1, ("sales_fact", "date_id", "not_null"): 1, ("sales_fact", "customer_id", "not_null"): 1,
         ("sales_fact", "product_id", "not_null"): 1, ("sales_fact", "date_id", "foreign_key"): 1,
         ("sales_fact", "customer_id", "foreign_key"): 1, ("sales_fact", "product_id", "foreign_key"): 1, ("sales_fact", "store_id", "foreign_key"): 1}
+
+
+def test_marking_bad_rows_does_not_shuffle_whole_tables(spark):
+    # Order 10 names an unknown store; its row is found without dealing all orders by their keys.
+    tables = raw_set(spark, order_headers=[(10, 1, 99, ts("2025-06-01 09:00:00"), "POS", "cash", 0.0),
+                                            (11, 2, None, ts("2025-06-28 00:00:00"), "Online", "card", 0.0)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        flagged = checks.flag_bad_rows(tables)
+        plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in flagged.values()]
+        assert not [p for p in plans if "hashpartitioning" in p]
+        assert [r.order_id for r in flagged["order_headers"].filter("_bad").collect()] == [10]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
