@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from martlake import config
 from martlake.functions.money import to_money
-from martlake.operators.checks import bound_violations
+from martlake.operators.checks import bound_violations, check_foreign_key, mark_values
+from martlake.operators.relational import broadcast_if_small
 from martlake.schemas import INPUT_SPECS, LOADED_SPECS, TableSpec
 from martlake.session import materialize
 from martlake.sinks.load import conformed_tables
@@ -25,11 +26,6 @@ from martlake.sinks.table_set import TableSet
 INVALID, REPEATED_KEY, ORPHAN, UNPRICED = "invalid", "repeated_key", "orphan", "unpriced"
 
 
-def _rejected(rows: DataFrame, reason: str) -> DataFrame:
-    """Distinct rows (row, copies) with the reason for which they go."""
-    return rows.filter("copies > 0").select("row", "copies", F.lit(reason).alias("reason"))
-
-
 def _invalid(spec: TableSpec) -> Column:
     rules = [F.col(c).isNull() for c in spec.required()] + [broken for _, broken in bound_violations(spec)]
     return reduce(lambda a, b: a | b, [F.coalesce(rule, F.lit(False)) for rule in rules])
@@ -39,36 +35,54 @@ def settle_table(rows: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame
     """Splits a raw table into accepted rows and rejected ones (row, copies, reason), by the first reason that applies.
 
     ``accepted`` holds the parents' accepted rows. Of rows with one key the least stays, compared column by column with
-    NULL first; of customers with one email the lowest id stays.
+    NULL first; of customers with one email the lowest id stays. What is wrong is found from the key columns and stored;
+    only rows whose key repeats are compared whole, and rows that are in order are neither shuffled nor stored.
     """
     key, columns = spec.primary_key, spec.column_names
-    counted = materialize(rows.select(F.struct(*columns).alias("row"), _invalid(spec).alias("invalid"))
-                          .groupBy("row", "invalid").agg(F.count(F.lit(1)).alias("copies")), f"counted-{spec.name}")
-    rejected = [_rejected(counted.filter("invalid"), INVALID)]
-    sound = counted.filter("not invalid").withColumn("key", F.col("row").getField(key))
-    least = sound.groupBy("key").agg(F.min("row").alias("row"))
-    rejected.append(_rejected(sound.join(least.withColumnRenamed("row", "least"), "key")
-                              .withColumn("copies", F.col("copies") - (F.col("row") == F.col("least")).cast("int")), REPEATED_KEY))
-    left = least.select("row", F.lit(1).cast("long").alias("copies"))
+    row, rejected = F.struct(*columns).alias("row"), []
+
+    def reject(gone: DataFrame, reason: str | Column) -> None:
+        rejected.append(gone.select("row", F.col("copies").cast("long").alias("copies"),
+                                    (F.lit(reason) if isinstance(reason, str) else reason).alias("reason")))
+
+    marked = rows.select(*columns, _invalid(spec).alias("_invalid"))
+    reject(marked.filter("_invalid").select(row, F.lit(1).alias("copies")), INVALID)
+    left = marked.filter("not _invalid").select(*columns)
+
+    repeated = materialize(left.groupBy(key).count().filter("count > 1").select(key), f"repeated-{spec.name}")
+    n_repeated = repeated.count()
+    if n_repeated:
+        left = mark_values(left, key, repeated, n_repeated)
+        counted = materialize(left.filter("_marked").groupBy(key, row).agg(F.count(F.lit(1)).alias("copies")), f"counted-{spec.name}")
+        least = counted.groupBy(key).agg(F.min("row").alias("least"))
+        reject(counted.join(least, key).withColumn("copies", F.col("copies") - (F.col("row") == F.col("least")).cast("int"))
+               .filter("copies > 0"), REPEATED_KEY)
+        left = left.filter("not _marked").select(*columns).union(least.select("least.*"))
+
     for column in spec.unique:
-        value, number = F.col("row").getField(column), F.col("row").getField(key)
-        first = left.groupBy(value.alias("value")).agg(F.min(number).alias("first"))
-        marked = left.join(first, value == F.col("value"), "left").withColumn("again", F.coalesce(number != F.col("first"), F.lit(False)))
-        rejected.append(_rejected(marked.filter("again"), f"repeated_{column}"))
-        left = marked.filter("not again").select("row", "copies")
-    flagged = left.withColumns({"orphan": F.lit(False), "unpriced": F.lit(False)})
-    for fk in spec.foreign_keys:
-        parent = accepted[fk.parent]
-        priced = to_money("price").isNotNull() if "price" in parent.columns else F.lit(True)
-        parent = parent.select(F.col(fk.parent_column).alias("parent"), priced.alias("priced"))
-        value = F.col("row").getField(fk.column)
-        flagged = flagged.join(parent, value == F.col("parent"), "left").select(
-            "row", "copies", (F.col("orphan") | (value.isNotNull() & F.col("parent").isNull())).alias("orphan"),
-            (F.col("unpriced") | (~F.coalesce("priced", F.lit(True)) if spec.name == "order_items" else F.lit(False))).alias("unpriced"))
-    settled = materialize(flagged.withColumn("reason", F.when(F.col("orphan"), ORPHAN).when(F.col("unpriced"), UNPRICED))
-                          .select("row", "copies", "reason"), f"settled-{spec.name}")
-    rejected.append(settled.filter("reason is not null"))
-    return settled.filter("reason is null").select("row.*"), reduce(DataFrame.union, rejected)
+        first = materialize(left.groupBy(F.col(column).alias("_value")).agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("_n"))
+                            .filter("_n > 1 and _value is not null").select("_value", "_first"), f"repeated-{column}")
+        again = left.join(broadcast_if_small(first, first.count()), F.col(column) == F.col("_value"), "left") \
+            .withColumn("_again", F.coalesce(F.col(key) != F.col("_first"), F.lit(False)))
+        reject(again.filter("_again").select(row, F.lit(1).alias("copies")), f"repeated_{column}")
+        left = again.filter("not _again").select(*columns)
+
+    faults = [check_foreign_key(left, spec.name, fk.column, accepted[fk.parent], fk.parent_column)
+              .select(F.lit(ORPHAN).alias("reason"), "column_name", "value") for fk in spec.foreign_keys]
+    if spec.name == "order_items":
+        faults.append(accepted["products"].filter(to_money("price").isNull())
+                      .select(F.lit(UNPRICED), F.lit("product_id"), F.col("product_id").cast("long")))
+    if faults:
+        found = materialize(reduce(DataFrame.union, faults), f"faults-{spec.name}")
+        counts = {(r.reason, r.column_name): r["count"] for r in found.groupBy("reason", "column_name").count().collect()}
+        left = left.withColumn("_reason", F.lit(None).cast("string"))
+        for (reason, column), n in sorted(counts.items()):  # orphans come first
+            values = found.filter((F.col("reason") == reason) & (F.col("column_name") == column)).select("value")
+            left = mark_values(left, column, values, n) \
+                .withColumn("_reason", F.coalesce("_reason", F.when(F.col("_marked"), reason))).drop("_marked")
+        reject(left.filter("_reason is not null").select(row, F.lit(1).alias("copies"), "_reason"), F.col("_reason"))
+        left = left.filter("_reason is null").select(*columns)
+    return left, reduce(DataFrame.union, rejected)
 
 
 def quarantine_and_load(tables: dict[str, DataFrame], store: TableSet, as_of: dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:

@@ -69,6 +69,23 @@ def test_rejection_reaches_children_and_totals_follow(spark, tmp_dir, monkeypatc
     assert {n: _loaded(store, n).count() for n in ("customers", "orders", "shipments")} == {"customers": 2, "orders": 2, "shipments": 1}
 
 
+def test_sound_rows_are_settled_without_a_shuffle(spark):
+    raw, accepted = raw_set(spark, order_items=[(100, 10, 1, 2), (100, 10, 1, 2), (101, 77, 1, 1), (102, 10, 2, 1)]), {}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        for name, spec in INPUT_SPECS.items():
+            accepted[name], rejected = settle_table(raw[name], spec, accepted)
+            if name == "order_items":
+                assert {(r.row.order_item_id, r.copies, r.reason) for r in rejected.collect()} == \
+                    {(100, 1, "repeated_key"), (101, 1, "orphan")}
+            else:
+                assert "hashpartitioning" not in accepted[name]._jdf.queryExecution().executedPlan().toString()
+        assert {r.order_item_id for r in accepted["order_items"].collect()} == {100, 102}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_a_batch_is_appended_whole_or_refused(spark, tmp_dir, monkeypatch):
     raw, store = raw_set(spark), TableSet(spark, tmp_dir)
     orders, lines = raw["order_headers"], raw["order_items"]
