@@ -30,8 +30,11 @@ def distinct_events(web_logs: DataFrame) -> DataFrame:
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
-    """Order lines counted once per ``order_item_id``: resent copies collapse."""
-    return items.dropDuplicates(["order_item_id"])
+    """Order lines counted once per ``order_item_id``: resent copies collapse.
+
+    Few lines are resent, so they are dealt by id first, as events are.
+    """
+    return items.repartition("order_item_id").dropDuplicates(["order_item_id"])
 
 
 def product_prices(products: DataFrame) -> DataFrame:

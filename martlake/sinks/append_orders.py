@@ -39,13 +39,14 @@ def find_offences(store: TableSet, orders: DataFrame, lines: DataFrame, parents:
         key = spec.primary_key
         columns = [F.lit(spec.name).alias("table_name"), F.col(key).alias("key_value")]
         for fk in spec.foreign_keys:
-            parent = known[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
+            parent = known[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
             found.append(rows.filter(F.col(fk.column).isNotNull()).join(parent, fk.column, "left_anti")
                          .select(*columns, F.lit(fk.column).alias("column_name"), F.col(fk.column).alias("value"),
                                  F.lit("unknown_parent").alias("reason")))
         stored = store.read(spec.name, spec.schema).select(key)
-        twice = rows.groupBy(key).count().filter("count > 1").select(key)
-        found.append(rows.join(stored.union(twice).distinct(), key, "left_semi")
+        # Most keys occur once, so they are dealt before they are counted: a task then holds only its share of them.
+        twice = rows.select(key).repartition(key).groupBy(key).count().filter("count > 1").select(key)
+        found.append(rows.join(stored.union(twice), key, "left_semi")
                      .select(*columns, F.lit(key).alias("column_name"), F.col(key).alias("value"), F.lit("repeated_key").alias("reason")))
     return reduce(DataFrame.union, found)
 

@@ -94,3 +94,11 @@ def test_events_are_dealt_by_id_before_copies_are_dropped(spark, capsys):
     capsys.readouterr()
     events.explain()
     assert "Aggregate" not in capsys.readouterr().out.split("Exchange")[-1]
+
+
+def test_order_lines_are_dealt_before_copies_are_dropped(spark):
+    rows = [(i % 50, i % 50 // 2, 1, 1) for i in range(60)]
+    lines = rules.distinct_lines(spark.createDataFrame(rows, "order_item_id long, order_id long, product_id long, quantity int"))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") > plan.rindex("Aggregate")  # the plan names the last step first
+    assert lines.count() == 50
