@@ -89,7 +89,8 @@ def fact_date_keys(raw: RawTables, shipments: DataFrame) -> DataFrame:
     line (a semi join against the lines' distinct order ids); shipment dates
     need the tracking rules and come from the shipments fact.
     """
-    ordered = raw.order_items.select("order_id").distinct()
+    # Lines of an order need not be told apart here; doing so would hold the ids of all orders in memory.
+    ordered = raw.order_items.select("order_id")
     sales_keys = (raw.order_headers.filter(F.col("order_date").isNotNull())
                   .join(ordered, "order_id", "left_semi").select(date_key("order_date").alias("k")))
     return (sales_keys

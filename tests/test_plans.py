@@ -45,3 +45,8 @@ def test_shipments_read_order_headers_once(spark, data_dir):
 @pytest.mark.parametrize("name", ["web_action_funnel", "cart_abandonment_by_month", "approx_distinct_sessions_by_product"])
 def test_reports_that_copies_cannot_change_do_not_remove_them(spark, data_dir, name):
     assert "web_log_id" not in _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_calendar_does_not_gather_order_ids(spark, data_dir):
+    plan = _plan(jobs.dim_date(spark, os.path.join(data_dir, "sf0.001")))
+    assert "keys=[order_id" not in plan
