@@ -61,23 +61,28 @@ def merge_table(store: TableSet, name: str, rows: DataFrame) -> tuple[Folders, i
     key, month = spec.primary_key, month_id_of(FACT_LAYOUT[name][0]) if fact else F.lit(None).cast("int")
     rows = materialize(conform_types(rows, spec).withColumn("month_id", month), "touched")
     months = {month_key(r.month_id) for r in rows.select("month_id").distinct().collect()} | {NO_MONTH}
+    if months.isdisjoint(store.folders().get(name, {})):  # nothing to compare with
+        added = rows.count()
+        return ({name: write_months(store, name, rows.select(*spec.column_names))} if added else {}), added, 0
     old = store.read(name, spec.schema, months)
     before = old.select(F.struct(*old.columns).alias("old"), F.col(key).alias("_key"))
     compared = rows.join(before, rows[key] == F.col("_key"), "left")
-    changes = materialize(compared.filter(F.col("old").isNull() | (F.struct(*spec.column_names) != F.col("old"))), "changes")
-    where = changes.select("month_id", F.when(F.col("old").isNotNull(), month_of_old(name)).alias("left"),
-                           F.col("old").isNull().alias("added")) \
-        .groupBy("month_id", "left", "added").count().collect()
+    changes = materialize(compared.filter(F.col("old").isNull() | (F.struct(*spec.column_names) != F.col("old")))
+                          .select(*spec.column_names, "month_id", F.when(F.col("old").isNotNull(), month_of_old(name)).alias("left"),
+                                  F.col("old").isNull().alias("added")), "changes")
+    where = changes.groupBy("month_id", "left", "added").count().collect()
     added, changed = (sum(r["count"] for r in where if r.added == new) for new in (True, False))
     if not where:
         return {}, 0, 0
     written = {month_key(r.month_id) for r in where} | {month_key(r.left) for r in where if not r.added}
     kept = store.read(name, spec.schema, written).join(changes.select(key), key, "left_anti")
     merged = kept.select(*spec.column_names).unionByName(changes.select(*spec.column_names))
-    if fact:
-        folders = store.write(name, clustered(merged, *FACT_LAYOUT[name]), by_month=True)
-        return {name: {month: [] for month in written} | folders}, added, changed
-    return {name: store.write(name, merged)}, added, changed
+    return {name: ({month: [] for month in written} if fact else {}) | write_months(store, name, merged)}, added, changed
+
+
+def write_months(store: TableSet, name: str, rows: DataFrame) -> dict[str, list[str]]:
+    """Writes whole months of a fact, laid out by its keys, or a whole dimension."""
+    return store.write(name, clustered(rows, *FACT_LAYOUT[name]), by_month=True) if name in FACTS else store.write(name, rows)
 
 
 def month_of_old(name: str) -> F.Column:

@@ -84,3 +84,16 @@ def test_half_written_manifests_are_passed_over(spark, tmp_dir):
     assert store.read("a", rows.schema).count() == 6
     store.publish(replaced={"a": store.write("a", rows)})
     assert store.read("a", rows.schema).count() == 3 and store.read("b", rows.schema).count() == 3
+
+
+def test_an_empty_store_is_filled_without_comparing(spark, tmp_dir, monkeypatch):
+    from martlake.sinks import refresh
+
+    stored, materialize = [], refresh.materialize
+    monkeypatch.setattr(refresh, "materialize", lambda rows, purpose: stored.append(purpose) or materialize(rows, purpose))
+    rows = spark.createDataFrame([(1, "Rao Traders", None, None, None)], STAR_SPECS["dim_stores"].schema)  # made up for the test
+    store = TableSet(spark, f"{tmp_dir}/star")
+    folders, added, changed = refresh.merge_table(store, "dim_stores", rows)
+    assert (added, changed, stored) == (1, 0, ["touched"])
+    store.publish(replaced=folders)
+    assert refresh.merge_table(store, "dim_stores", rows) == ({}, 0, 0)
